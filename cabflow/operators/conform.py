@@ -39,19 +39,21 @@ def _declares(service: Column, name: str) -> Column:
     return service.isin(*SERVICE_COLUMNS)
 
 
+def layout_columns(header_text: Column, service: Column) -> list[Column]:
+    """Header field count and the 1-based position of each declared column in
+    a header line (null when absent or not declared for the service)."""
+    names = F.transform(F.split(header_text, ",", -1), lambda x: F.lower(header_name(x)))
+    cols = [F.size(names).alias("header_fields")]
+    for name, _ in TRIP_COLUMNS:
+        p = F.array_position(names, name.lower()).cast("int")
+        cols.append(F.when(_declares(service, name) & (p > 0), p).alias(_pos(name)))
+    return cols
+
+
 def header_layouts(lines: DataFrame) -> DataFrame:
-    """One row per delivery: its service, header field count and the 1-based
-    position of each declared column in the header (null when absent or not
-    declared for the service)."""
+    """One row per delivery with its header layout (see ``layout_columns``)."""
     headers = with_text(lines.filter(F.col("line_no") == 1).select("delivery_id", "source_file", "line"))
-    names = F.transform(F.split(F.col("text"), ",", -1), lambda x: F.lower(header_name(x)))
-    h = headers.select("delivery_id", service_of(F.col("source_file")).alias("service"),
-                       names.alias("_names"))
-    cols = [F.size("_names").alias("header_fields")]
-    for name, _ in TRIP_COLUMNS:
-        p = F.array_position(F.col("_names"), name.lower()).cast("int")
-        cols.append(F.when(_declares(F.col("service"), name) & (p > 0), p).alias(_pos(name)))
-    return h.select("delivery_id", *cols)
+    return headers.select("delivery_id", *layout_columns(F.col("text"), service_of(F.col("source_file"))))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -59,6 +61,16 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return with_text(lines).filter((F.col("line_no") > 1) & (F.col("text") != ""))
 
 
+def _bind(d: DataFrame) -> DataFrame:
+    fields = F.split(F.col("text"), ",", -1)
+    d = d.withColumn("_fields", fields)
+    malformed = F.size("_fields") != F.col("header_fields")
+    cols = {"malformed": malformed, "service": service_of(F.col("source_file"))}
+    for name, _ in TRIP_COLUMNS:
+        cols[f"_raw_{name}"] = F.when(~malformed, field_text(F.try_element_at(F.col("_fields"), F.col(_pos(name)))))
+    return d.withColumns(cols)
+
+
 def bind_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Attach each declared column's field text (trimmed, empty as null) and
     ``malformed`` to data lines.
@@ -68,13 +80,17 @@ def bind_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     d = data_lines(lines)
     d = d.join(bounded_broadcast(layouts, layouts.count()), "delivery_id", "inner")
-    fields = F.split(F.col("text"), ",", -1)
-    d = d.withColumn("_fields", fields)
-    malformed = F.size("_fields") != F.col("header_fields")
-    cols = {"malformed": malformed, "service": service_of(F.col("source_file"))}
-    for name, _ in TRIP_COLUMNS:
-        cols[f"_raw_{name}"] = F.when(~malformed, field_text(F.try_element_at(F.col("_fields"), F.col(_pos(name)))))
-    return d.withColumns(cols)
+    return _bind(d)
+
+
+def layout_column_names() -> list[str]:
+    return ["header_fields"] + [_pos(n) for n, _ in TRIP_COLUMNS]
+
+
+def bind_with_layout(lines: DataFrame) -> DataFrame:
+    """Like ``bind_fields`` for lines that already carry their delivery's
+    layout columns (as streamed lines do); no join is needed."""
+    return _bind(data_lines(lines))
 
 
 def type_fields(bound: DataFrame, measure_type: str = "double") -> DataFrame:
