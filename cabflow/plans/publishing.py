@@ -257,3 +257,19 @@ def reference_schema_parquet(spark: SparkSession, root: str, out_root: str | Non
 
 REFERENCE_SCHEMA_PARQUET_SQL = S.REFERENCE_SHAPE_SQL
 
+
+
+def export_xlsx_shards(spark: SparkSession, root: str, out_root: str | None = None,
+                       max_rows: int | None = None) -> DataFrame:
+    """Export every Yellow and Green trip to spreadsheet workbooks, one service per workbook.
+
+    Each task writes its own rows, so the export is as parallel as the scan;
+    the returned table lists every workbook with its data rows.
+    """
+    from cabflow.sinks.xlsx import MAX_DATA_ROWS, export_xlsx
+    from cabflow.sources.tables import trips
+
+    out = _out(spark, out_root, "export_xlsx_shards")
+    manifest = export_xlsx(trips(spark, root), f"{out}/xlsx", "service", max_rows or MAX_DATA_ROWS)
+    manifest.write.mode("overwrite").parquet(f"{out}/workbooks")
+    return spark.read.parquet(f"{out}/workbooks")
