@@ -31,7 +31,8 @@ def dow_of(ts: Column | str) -> Column:
 
 def day_name_of(ts: Column | str) -> Column:
     """English day name of the wall-clock date."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), dow_of(ts))
+    t = _c(ts)
+    return F.when(t.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), dow_of(t)))
 
 
 def time_of_day(ts: Column | str) -> Column:

@@ -214,11 +214,14 @@ def backfill(spark: SparkSession, root: str, out_root: str, services=SERVICES,
         for s in services:
             for fmt in formats:
                 todo = todo.join(published_months(spark, out_root, fmt, s), ["service", *PARTITION_COLUMNS], "left_anti")
-    todo = todo.persist()
-    n = todo.count()
-    if n:
-        typed = validated_lines(spark, root).join(bounded_broadcast(todo, n), ["service", *PARTITION_COLUMNS],
-                                                  "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    # The months to load are bounded by the requested range; fix them before
+    # writing, since writing re-reads the published months.
+    months = [tuple(r) for r in todo.collect()]
+    todo = spark.createDataFrame(months, "service string, source_year int, source_month int")
+    if months:
+        typed = validated_lines(spark, root).join(bounded_broadcast(todo, len(months)),
+                                                  ["service", *PARTITION_COLUMNS], "left_semi")
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             publish_rows(valid_trips(typed), out_root, formats, services)
         finally:

@@ -12,8 +12,8 @@ Queries, each with its own checkpoint under ``<out>/_checkpoints``:
                and source month;
 ``avro_<S>``   valid trips of a service re-streamed from that Parquet output
                into Avro records;
-``hourly``     valid trips per service and pickup hour, re-aggregated as each
-               file arrives.
+``hourly``     running valid trip counts per service and pickup hour, kept in
+               the query's state and appended as each file arrives.
 
 Manifests are read one file per trigger in arrival order, so "first complete
 delivery" is decided exactly in landing order; a restart resumes from the
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark import cloudpickle
 
 from cabflow.functions.timeparts import hour_start
@@ -171,9 +172,28 @@ def read_ingested_stream(spark: SparkSession, out: str) -> DataFrame:
             .filter(F.col("outcome") == "valid"))
 
 
+HOURLY_TYPE = T.StructType([T.StructField("service", T.StringType()),
+                            T.StructField("hour_start", T.TimestampNTZType()),
+                            T.StructField("trips", T.LongType())])
+
+
+def _count_hour(key, batches, state):
+    """Running trip count of one (service, hour): add this trigger's rows to the state."""
+    n = state.get[0] if state.exists else 0
+    for pdf in batches:
+        n += len(pdf)
+    state.update((n,))
+    yield pd.DataFrame({"service": [key[0]], "hour_start": [key[1]], "trips": [n]})
+
+
 def start_downstream_queries(spark: SparkSession, out: str, available_now: bool = True,
-                             interval: str = "1 minute", hourly_table: str | None = None) -> list[StreamingQuery]:
-    """Start the Avro and hourly-count queries that follow the Parquet output."""
+                             interval: str = "1 minute") -> list[StreamingQuery]:
+    """Start the Avro and hourly-count queries that follow the Parquet output.
+
+    Hourly counts are running totals kept in the query's state (one entry per
+    service and hour); every trigger appends the updated totals of the hours
+    it touched, so the latest row per hour is the current count.
+    """
     queries = []
     for service, fields in SERVICE_RECORD.items():
         rows = read_ingested_stream(spark, out).filter(F.col("service") == service).select(*fields, *PARTITION_COLUMNS)
@@ -181,24 +201,29 @@ def start_downstream_queries(spark: SparkSession, out: str, available_now: bool
              .option("checkpointLocation", _ckpt(out, f"avro_{service}")).partitionBy(*PARTITION_COLUMNS)
              .option("path", _root(out, f"avro/{service}")))
         queries.append(_trigger(w, available_now, interval).start())
-    if hourly_table:
-        hourly = (read_ingested_stream(spark, out)
-                  .select("service", hour_start("tpep_pickup_datetime").alias("hour_start"))
-                  .groupBy("service", "hour_start").agg(F.count(F.lit(1)).alias("trips")))
-        w = (hourly.writeStream.format("memory").queryName(hourly_table).outputMode("complete")
-             .option("checkpointLocation", _ckpt(out, "hourly")))
-        queries.append(_trigger(w, available_now, interval).start())
+    hourly = read_ingested_stream(spark, out).select("service", hour_start("tpep_pickup_datetime").alias("hour_start"))
+    counts = hourly.groupBy("service", "hour_start").applyInPandasWithState(
+        _count_hour, HOURLY_TYPE, "trips long", "append", GroupStateTimeout.NoTimeout)
+    w = (counts.writeStream.format("parquet").option("checkpointLocation", _ckpt(out, "hourly"))
+         .option("path", _root(out, "hourly_updates")))
+    queries.append(_trigger(w, available_now, interval).start())
     return queries
 
 
-def run_ingest_once(spark: SparkSession, landing: str, out: str, hourly_table: str | None = None) -> None:
+def run_ingest_once(spark: SparkSession, landing: str, out: str) -> None:
     """Process everything landed so far and stop (a scheduled or restarted run)."""
     for q in start_landing_queries(spark, landing, out, available_now=True):
         q.awaitTermination()
-    for q in start_downstream_queries(spark, out, available_now=True, hourly_table=hourly_table):
+    for q in start_downstream_queries(spark, out, available_now=True):
         q.awaitTermination()
 
 
+def hourly_pickups(spark: SparkSession, out: str) -> DataFrame:
+    """Current valid trip count per service and pickup hour: the latest running total."""
+    updates = spark.read.schema(HOURLY_TYPE).parquet(_root(out, "hourly_updates"))
+    return updates.groupBy("service", "hour_start").agg(F.max("trips").alias("trips"))
+
+
 def ingested_trips(spark: SparkSession, out: str) -> DataFrame:
     """Valid trips appended by the stream, in published column order."""
     df = spark.read.schema(ingested_schema(spark)).parquet(_root(out, "ingested"))
