@@ -173,10 +173,17 @@ def reconcile(source: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
 def verify_published_outputs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish both formats, read them back and count rows missing from or unexpected in each."""
     out = _out(spark, out_root, "verify_published_outputs")
-    _publish(spark, root, out, FORMATS)
-    source = valid_trips(validated_lines(spark, root))
-    outputs = {fmt: read_published(spark, out, fmt) for fmt in FORMATS}
-    return reconcile(source, outputs)
+    typed = validated_lines(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_rows(valid_trips(typed), out, FORMATS)
+        write_quarantine(typed, out)
+        outputs = {fmt: read_published(spark, out, fmt) for fmt in FORMATS}
+        # One row per service and format: small enough to keep once computed.
+        result = reconcile(valid_trips(typed), outputs)
+        rows = result.collect()
+    finally:
+        typed.unpersist()
+    return spark.createDataFrame(rows, result.schema)
 
 
 VERIFY_PUBLISHED_OUTPUTS_SQL = ("WITH v AS (" + S.VALID_ROWS_SQL + ")"
@@ -273,6 +280,8 @@ def export_xlsx_shards(spark: SparkSession, root: str, out_root: str | None = No
     from cabflow.sources.tables import trips
 
     out = _out(spark, out_root, "export_xlsx_shards")
-    manifest = export_xlsx(trips(spark, root), f"{out}/xlsx", "service", max_rows or MAX_DATA_ROWS)
+    from cabflow.session import spread
+
+    manifest = export_xlsx(spread(trips(spark, root)), f"{out}/xlsx", "service", max_rows or MAX_DATA_ROWS)
     manifest.write.mode("overwrite").parquet(f"{out}/workbooks")
     return spark.read.parquet(f"{out}/workbooks")

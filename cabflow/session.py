@@ -55,3 +55,15 @@ def bounded_broadcast(df: DataFrame, bound_rows: int, limit: int = BROADCAST_ROW
     """Broadcast ``df`` when its proven row bound fits, else leave the join to
     the planner (sort-merge, or adaptive broadcast once runtime sizes are known)."""
     return F.broadcast(df) if bound_rows <= limit else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a scan that yields fewer splits than the cluster has cores.
+
+    A large landed file in a single row group is read by one task; text
+    parsing downstream is heavy enough that spreading it first is cheaper.
+    Inputs that already arrive in many splits (the usual case at scale) are
+    returned unchanged, so no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

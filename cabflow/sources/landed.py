@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.paths import service_of, source_month, source_year
 from cabflow.functions.text import line_bytes, strip_cr
-from cabflow.session import bounded_broadcast
+from cabflow.session import bounded_broadcast, spread
 from cabflow.sources.tables import read_table
 
 
 def trip_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "trip_lines")
+    """The landed line table, spread over the cluster's cores when it arrives in few splits."""
+    return spread(read_table(spark, root, "trip_lines"))
 
 
 def file_deliveries(spark: SparkSession, root: str) -> DataFrame:
