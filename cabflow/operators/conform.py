@@ -128,3 +128,20 @@ def conform(lines: DataFrame, layouts: DataFrame, measure_type: str = "double")
     choosing deliveries for ``lines`` never delays reading the headers.
     """
     return type_fields(bind_fields(lines, layouts), measure_type)
+
+
+def enforce_required(typed: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Split typed lines into ``(valid, rejected)``; ``valid + rejected`` is every data line.
+
+    ``on_error='fail'`` keeps the strict behaviour of a required schema: the
+    valid side fails the job at the first rejected line, naming its reasons.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    valid = typed.filter(F.col("valid"))
+    rejected = typed.filter(~F.col("valid"))
+    if on_error == "fail":
+        message = F.concat(F.lit("rejected line "), F.col("line_no").cast("string"), F.lit(" of "),
+                           F.col("source_file"), F.lit(": "), F.array_join("reasons", ", "))
+        valid = typed.filter(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return valid, rejected

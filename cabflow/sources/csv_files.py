@@ -62,3 +62,19 @@ def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return lines.select(F.xxhash64("path", line_no).alias("line_id"), delivery.alias("delivery_id"),
                         _relative(F.col("path"), "").alias("source_file"),
                         F.col("modified").cast("timestamp_ntz").alias("landed_at"), line_no.alias("line_no"), "line")
+
+
+def merge_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Merge landed CSV files into header-bound text columns, one row per data line.
+
+    Columns bind by trimmed, case-insensitive header name, so months with
+    reordered, renamed-case or extra columns merge into one dataset; a line
+    whose field count differs from its header's is kept with ``malformed``.
+    """
+    from cabflow.operators.conform import bind_fields, header_layouts
+    from cabflow.schemas import TRIP_COLUMN_NAMES
+
+    lines = scan_lines(spark, paths)
+    bound = bind_fields(lines, header_layouts(lines))
+    return bound.select("service", "source_file", "line_no",
+                        *[F.col(f"_raw_{n}").alias(n) for n in TRIP_COLUMN_NAMES], "malformed")

@@ -119,3 +119,21 @@ def test_valid_plus_rejected_equals_data_lines(spark, root):
     counts = typed.groupBy("valid").count().collect()
     data = lines.filter((F.col("line_no") > 1) & (F.regexp_replace("line", r"\r\z", "") != "")).count()
     assert sum(r["count"] for r in counts) == data
+
+
+def test_enforce_required_modes(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    from cabflow.operators.conform import enforce_required
+
+    lines = _lines(spark, [YELLOW_HEADER, GOOD, "x" + GOOD[1:], GOOD])
+    typed = conform(lines, header_layouts(lines))
+    valid, rejected = enforce_required(typed)
+    assert (valid.count(), rejected.count()) == (2, 1)
+    strict, _ = enforce_required(typed, on_error="fail")
+    with pytest.raises((PySparkException, CapturedException)):
+        strict.count()
+    clean = typed.filter("valid")
+    assert enforce_required(clean, on_error="fail")[0].count() == 2

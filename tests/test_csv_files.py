@@ -46,3 +46,22 @@ def test_files_scan_into_numbered_lines(spark):
     df = scan_lines(spark, [base + "/Yellow"])
     typed = conform(df, header_layouts(df))
     assert typed.filter("valid").count() == 5001 and typed.filter("not valid").count() == 1
+
+
+def test_merge_files_binds_reordered_headers(spark):
+    from cabflow.sources.csv_files import merge_files
+
+    base = work_dir(spark, "test-merge")
+    folder = os.path.join(_local(base), "Yellow")
+    os.makedirs(folder)
+    names = HEADER.split(",")
+    values = ROW.split(",")
+    order = list(reversed(range(len(names))))
+    # Made-up files: the second month lists its columns in reverse with lower-case names.
+    with open(os.path.join(folder, "yellow_tripdata_2024-01.csv"), "w") as f:
+        f.write(HEADER + "\n" + ROW + "\n")
+    with open(os.path.join(folder, "yellow_tripdata_2024-02.csv"), "w") as f:
+        f.write(",".join(names[i].lower() for i in order) + "\n" + ",".join(values[i] for i in order) + "\n")
+    rows = merge_files(spark, [base + "/Yellow"]).collect()
+    assert len(rows) == 2
+    assert all(r["PULocationID"] == "107" and r["Total_amount"] == "8.67" and not r["malformed"] for r in rows)
