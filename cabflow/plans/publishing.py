@@ -285,3 +285,25 @@ def export_xlsx_shards(spark: SparkSession, root: str, out_root: str | None = No
     manifest = export_xlsx(spread(trips(spark, root)), f"{out}/xlsx", "service", max_rows or MAX_DATA_ROWS)
     manifest.write.mode("overwrite").parquet(f"{out}/workbooks")
     return spark.read.parquet(f"{out}/workbooks")
+
+
+def published_weekday_hour_profile(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """From landed CSV lines to an answer: validate the current files, publish
+    them as Parquet, read the published trips back and profile them per
+    service, pickup weekday and hour (trips, mean distance, revenue in cents)."""
+    from cabflow.operators.profiles import time_profile
+
+    published = csv_to_parquet(spark, root, out_root)
+    return time_profile(published, "dow_hour").select(
+        "service", F.col("pickup_dow").cast("int"), F.col("pickup_hour").cast("int"),
+        "trips", "avg_distance", "total_cents")
+
+
+PUBLISHED_WEEKDAY_HOUR_PROFILE_SQL = ("WITH v AS (" + S.VALID_ROWS_SQL + ")"
+                                      + """
+SELECT service, CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS pickup_dow,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, COUNT(*) AS trips,
+       AVG(Trip_distance) AS avg_distance,
+       CAST(SUM(CAST(ROUND(Total_amount * 100) AS BIGINT)) AS BIGINT) AS total_cents
+FROM v GROUP BY 1, 2, 3
+""")

@@ -298,3 +298,34 @@ SELECT PULocationID, DOLocationID, pickup_hour, COUNT(*) AS trips, AVG(us) / 600
        AVG(Trip_distance) AS avg_distance
 FROM d WHERE us > 0 AND us <= 10800000000 GROUP BY 1, 2, 3
 """
+
+
+def weekly_borough_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per service, pickup week and pickup-to-drop-off borough pair.
+
+    Weeks run Monday to Sunday and are labelled by their closing Sunday (wall
+    clock). Trips are first counted per zone pair and week, so the zone
+    lookup joins one row per pair instead of one per trip.
+    """
+    from cabflow.functions.timeparts import week_ending
+
+    pairs = (trips(spark, root)
+             .select("service", week_ending("tpep_pickup_datetime").alias("week_ending"),
+                     "PULocationID", "DOLocationID", cents("Total_amount").alias("c"))
+             .groupBy("service", "week_ending", "PULocationID", "DOLocationID")
+             .agg(F.count(F.lit(1)).alias("trips"), F.sum("c").alias("total_cents")))
+    named = attach_zones(pairs, zones_for_join(spark, root), ["borough"])
+    return (named.groupBy("service", "week_ending", "pickup_borough", "dropoff_borough")
+            .agg(F.sum("trips").alias("trips"), F.sum("total_cents").alias("total_cents")))
+
+
+WEEKLY_BOROUGH_FLOWS_SQL = TRIPS_CTE + """
+SELECT t.service,
+       CAST(t.tpep_pickup_datetime AS DATE) + CAST(7 - isodow(t.tpep_pickup_datetime) AS INTEGER) AS week_ending,
+       p.borough AS pickup_borough, d.borough AS dropoff_borough, COUNT(*) AS trips,
+       CAST(SUM(CAST(ROUND(t.Total_amount * 100) AS BIGINT)) AS BIGINT) AS total_cents
+FROM trips t
+LEFT JOIN taxi_zones p ON t.PULocationID = p.location_id
+LEFT JOIN taxi_zones d ON t.DOLocationID = d.location_id
+GROUP BY 1, 2, 3, 4
+"""

@@ -46,6 +46,8 @@ CASES = [
     (zone_reports.round_trip_share, zone_reports.ROUND_TRIP_SHARE_SQL),
     (zone_reports.service_share_by_borough, zone_reports.SERVICE_SHARE_BY_BOROUGH_SQL),
     (zone_reports.route_travel_times, zone_reports.ROUTE_TRAVEL_TIMES_SQL),
+    (zone_reports.weekly_borough_flows, zone_reports.WEEKLY_BOROUGH_FLOWS_SQL),
+    (publishing.published_weekday_hour_profile, publishing.PUBLISHED_WEEKDAY_HOUR_PROFILE_SQL),
     (weather_reports.enrich_with_weather, weather_reports.ENRICH_WITH_WEATHER_SQL),
     (weather_reports.pickups_without_weather, weather_reports.PICKUPS_WITHOUT_WEATHER_SQL),
     (weather_reports.weather_condition_demand, weather_reports.WEATHER_CONDITION_DEMAND_SQL),
