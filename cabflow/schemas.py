@@ -95,8 +95,7 @@ def service_table_type(service: str, with_partitions: bool = True) -> T.StructTy
 def avro_record_schema(service: str) -> str:
     """Avro record schema (JSON text) for a service's row-oriented output.
 
-    Every field is required, as the record schemas of the source project
-    declare; timestamps are wall-clock microseconds.
+    Every field is required; timestamps are wall-clock microseconds.
     """
     kinds = dict(service_columns(service))
     fields = [{"name": n, "type": _AVRO_TYPES[kinds[n]]} for n in SERVICE_RECORD[service]]

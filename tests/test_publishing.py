@@ -1,4 +1,4 @@
-"""Publishing: reruns, backfills, file formats and the reference shape."""
+"""Publishing: reruns, backfills, file formats and the 16-column required shape."""
 
 import glob
 import os
