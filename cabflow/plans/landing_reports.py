@@ -83,8 +83,7 @@ FROM lines l LEFT JOIN h USING (delivery_id)
 
 def apply_trip_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every landed data line cast to the declared types, with the columns that failed to parse."""
-    lines = trip_lines(spark, root)
-    typed = conform(lines, header_layouts(lines))
+    typed = conform(selected_lines(spark, root, "all"), header_layouts(trip_lines(spark, root)))
     return typed.select("line_id", "service", *[n for n, _ in TRIP_COLUMNS], "malformed", "errors")
 
 

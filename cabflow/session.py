@@ -57,13 +57,16 @@ def bounded_broadcast(df: DataFrame, bound_rows: int, limit: int = BROADCAST_ROW
     return F.broadcast(df) if bound_rows <= limit else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition a scan that yields fewer splits than the cluster has cores.
+def spread(df: DataFrame, scan: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition ``df`` when its input scan yields fewer splits
+    than the cluster has cores.
 
     A large landed file in a single row group is read by one task; text
     parsing downstream is heavy enough that spreading it first is cheaper.
-    Inputs that already arrive in many splits (the usual case at scale) are
-    returned unchanged, so no shuffle is added there.
+    ``scan`` is the plain table scan ``df`` derives from (default ``df``);
+    only its split count is inspected. Inputs that already arrive in many
+    splits (the usual case at scale) are returned unchanged.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    probe = scan if scan is not None else df
+    return df.repartition(target) if probe.rdd.getNumPartitions() < target else df

@@ -23,8 +23,7 @@ from cabflow.sources.tables import read_table
 
 
 def trip_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The landed line table, spread over the cluster's cores when it arrives in few splits."""
-    return spread(read_table(spark, root, "trip_lines"))
+    return read_table(spark, root, "trip_lines")
 
 
 def file_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -83,18 +82,20 @@ def selected_lines(spark: SparkSession, root: str, version: str = "current") ->
     """Landed lines of the chosen deliveries.
 
     version: 'current' keeps each path's latest complete delivery, 'first' its
-    earliest complete delivery, 'all' every delivery in the line table.
+    earliest complete delivery, 'all' every delivery in the line table. The
+    result is spread over the cores when the line table arrives in few splits,
+    since parsing follows.
     """
     lines = trip_lines(spark, root)
     if version == "all":
-        return lines
+        return spread(lines)
     deliveries = file_deliveries(spark, root)
     status = delivery_status(deliveries, lines)
     chosen = current_deliveries(status) if version == "current" else first_deliveries(status)
     if version not in ("current", "first"):
         raise ValueError(f"unknown version {version!r}")
     keep = bounded_broadcast(chosen.select("delivery_id"), deliveries.count())
-    return lines.join(keep, "delivery_id", "left_semi")
+    return spread(lines.join(keep, "delivery_id", "left_semi"), scan=lines)
 
 
 def path_parts(df: DataFrame, path_col: str = "source_file") -> DataFrame:
