@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.conform import bind_fields, conform, header_layouts
 from cabflow.operators.publish import (
-    FORMATS, publish_rows, published_months, read_published, read_service, valid_trips, write_quarantine,
+    FORMATS, publish_rows, published_months, read_published, valid_trips, write_quarantine,
 )
 from cabflow.plans import landing_sql as S
 from cabflow.schemas import (
-    PARTITION_COLUMNS, SERVICE_COLUMNS, SERVICE_RECORD, TRIP_COLUMN_NAMES, TRIP_COLUMNS, YELLOW_COLUMNS,
+    PARTITION_COLUMNS, SERVICE_COLUMNS, TRIP_COLUMN_NAMES, TRIP_COLUMNS, YELLOW_COLUMNS,
     struct_type,
 )
 from cabflow.session import bounded_broadcast, work_dir

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.money import cents
 from cabflow.functions.timeparts import hour_of, hour_start, micros_between
-from cabflow.operators.zones import attach_pickup_borough, attach_zones, zone_side
+from cabflow.operators.zones import attach_pickup_borough, attach_zones
 from cabflow.plans.trip_sql import TRIPS_CTE
 from cabflow.schemas import TRIP_COLUMN_NAMES
 from cabflow.sources.tables import trips, zones_for_join
