@@ -23,17 +23,39 @@ from cabflow.functions.paths import source_month, source_year
 from cabflow.session import bounded_broadcast
 
 
-def _relative(path_col, base: str):
-    """The path below ``base``: '<Service>/<file name>'."""
+def _relative(path_col):
+    """The last two path segments: '<Service>/<file name>'."""
     return F.substring_index(path_col, "/", -2)
 
 
+def _split_bound(spark: SparkSession, paths: list[str]) -> int:
+    """An upper bound on the number of input splits of a text scan of ``paths``.
+
+    Spark never cuts a file into pieces smaller than the lesser of
+    ``spark.sql.files.maxPartitionBytes`` and ``spark.sql.files.openCostInBytes``,
+    so each file gives at most ``ceil(size / that)`` splits (at least one).
+    Only the file listing is read.
+    """
+    def conf_bytes(key: str, default: str) -> int:
+        v = spark.conf.get(key, default).strip().lower()
+        for unit, mult in (("k", 1 << 10), ("m", 1 << 20), ("g", 1 << 30)):
+            if v.endswith(unit + "b") or v.endswith(unit):
+                return int(float(v.rstrip("b").rstrip(unit)) * mult)
+        return int(v.rstrip("b"))
+
+    unit = max(1, min(conf_bytes("spark.sql.files.maxPartitionBytes", "128m"),
+                      conf_bytes("spark.sql.files.openCostInBytes", "4m")))
+    sizes = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.greatest(F.ceil(F.col("length") / F.lit(unit)), F.lit(1)).alias("n")))
+    return int(sizes.agg(F.sum("n")).first()[0] or 0)
+
+
 def list_files(spark: SparkSession, landing_root: str, service: str | None = None) -> DataFrame:
     """One row per landed CSV file: ``path, source_file, bytes, modified, year, month``."""
     pattern = f"{landing_root.rstrip('/')}/{service or '*'}"
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(pattern)
              .select("path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified")))
-    rel = _relative(F.col("path"), landing_root)
+    rel = _relative(F.col("path"))
     return files.select("path", rel.alias("source_file"), "bytes", "modified",
                         source_year(rel).alias("year"), source_month(rel).alias("month"))
 
@@ -54,13 +76,13 @@ def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     splits = raw.groupBy("path", "block").agg(F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    # One row per input split; bounded by the number of splits the scan plans.
-    splits = bounded_broadcast(splits, raw.rdd.getNumPartitions() * 1024)
+    # One row per input split, bounded from the file sizes.
+    splits = bounded_broadcast(splits, _split_bound(spark, paths))
     lines = raw.join(splits, ["path", "block"])
     line_no = (F.col("offset") + F.col("_id") - F.col("first_id") + 1).cast("int")
     delivery = F.xxhash64("path")
     return lines.select(F.xxhash64("path", line_no).alias("line_id"), delivery.alias("delivery_id"),
-                        _relative(F.col("path"), "").alias("source_file"),
+                        _relative(F.col("path")).alias("source_file"),
                         F.col("modified").cast("timestamp_ntz").alias("landed_at"), line_no.alias("line_no"), "line")
 
 
