@@ -38,7 +38,7 @@ def test_header_bound_by_name_with_bom_case_padding_and_extra_columns(spark):
     names = [n for n, _ in YELLOW_COLUMNS]
     values = GOOD.split(",")
     order = list(reversed(range(len(names))))
-    header = "﻿ " + ",".join(names[i].upper() + "  " for i in order) + ",congestion_surcharge"
+    header = "\ufeff " + ",".join(names[i].upper() + "  " for i in order) + ",congestion_surcharge"
     line = ",".join(f" {values[i]} " for i in order) + ",2.50"
     [r] = _typed(spark, [header + "\r", line + "\r"])
     assert r["valid"], r["reasons"]
