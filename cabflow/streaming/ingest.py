@@ -99,10 +99,13 @@ def _expand_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pdf
 
 
-def read_manifests(spark: SparkSession, landing: str) -> DataFrame:
-    """Manifests as a stream, one file per trigger, oldest first."""
-    return (spark.readStream.schema(MANIFEST_TYPE).option("maxFilesPerTrigger", 1)
-            .parquet(manifests_root(landing)))
+def read_manifests(spark: SparkSession, landing: str, one_per_trigger: bool = True) -> DataFrame:
+    """Manifests as a stream, oldest first; one file per trigger where arrival
+    order decides (de-duplication), all available files otherwise."""
+    reader = spark.readStream.schema(MANIFEST_TYPE)
+    if one_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", 1)
+    return reader.parquet(manifests_root(landing))
 
 
 def accepted_deliveries(manifests: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def _trigger(writer, available_now: bool, interval: str):
 def start_landing_queries(spark: SparkSession, landing: str, out: str, available_now: bool = True,
                           interval: str = "1 minute") -> list[StreamingQuery]:
     """Start the queries that read the landing area directly."""
-    manifests = read_manifests(spark, landing)
+    manifests = read_manifests(spark, landing, one_per_trigger=False)
     attempts = manifests.select(*[f.name for f in MANIFEST_TYPE.fields], attempt_complete().alias("complete"))
     q1 = _trigger(attempts.writeStream.format("parquet").option("checkpointLocation", _ckpt(out, "attempts"))
                   .option("path", _root(out, "audit/attempts")), available_now, interval).start()
