@@ -62,7 +62,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = source.schema["id"].dataType.simpleString()
     found = source.mapInArrow(suspects, f"id {id_type}, high long, low long, line int").checkpoint()
     holders = (found.groupBy("high", "low").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-               .where("first < last").drop("last"))
+               .where("first < last").drop("last").checkpoint())  # a join with a table can split frequent lines over tasks
     drops = (found.join(holders, ["high", "low"]).where("id > first")
              .groupBy(F.col("id").alias("drop_id")).agg(F.collect_set("line").alias("drops")))
     rows = docs.select(F.struct("*").dropFields(text_col).alias("row"), F.col(id_col).alias("id"),

@@ -72,7 +72,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return F.substring("sketch", place * 4 + 1, 4)
 
     roots = classes.select("id", F.explode(F.array(*[F.xxhash64(F.lit(t), token(t)) for t in range(trees)])).alias("node"))
-    leaders = roots.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1")
+    leaders = roots.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1").checkpoint()
     members = roots.join(leaders, "node").select("id", "node", "leader").checkpoint()
     met = members.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     close = (met.join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
@@ -103,7 +103,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _in_open_nodes(rows: DataFrame) -> DataFrame:
     """The rows of nodes with more than one component, with the number of members."""
     nodes = (rows.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("node", "members"))
+             .where("low < high").select("node", "members").checkpoint())
     return rows.join(nodes, "node").select("id", "component", "node", "members").checkpoint()
 
 
