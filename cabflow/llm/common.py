@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,24 @@ def running_total(numbers: Column) -> Column:
     start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<array<int>>").alias("all"))
     return F.flatten(F.aggregate(blocks, start, lambda a, block: F.transform(F.array(totals(block, a["sum"])), lambda t: F.struct(
         t["sum"].alias("sum"), F.concat(a["all"], F.array(t["all"])).alias("all")))[0], lambda a: a["all"]))
+
+
+def likely_wanted(df: DataFrame, key: str, wanted: DataFrame, filter_bits: int = 26) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and a
+    few others, without a shuffle of ``df``.
+
+    A filter of fixed size (8 MB by default) goes to all tasks. The more keys are
+    wanted, the more other rows pass; a join afterwards makes the result exact.
+    """
+    place = F.xxhash64(F.col(wanted.columns[0])).bitwiseAND((1 << filter_bits) - 1)
+    words = (wanted.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))).alias("bits")).toPandas())
+    table = np.zeros(1 << filter_bits - 6, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = df.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def passes(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+    return df.where(passes(F.xxhash64(key).bitwiseAND((1 << filter_bits) - 1)))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.common import likely_wanted
 from cabflow.llm.components import connected_components
 
 TOKENS = 64
@@ -58,7 +59,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
         wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = (texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+        sets = (likely_wanted(texts, "id", wanted)
                 .mapInArrow(_sets(words), f"id {id_type}, shingles array<long>"))
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
