@@ -3,8 +3,8 @@
 Documents with equal sets of word shingles are one class from the start. Every
 other class has a sketch of minwise tokens. In each of several independent trees,
 a class goes to the node of one of its tokens, so similar documents tend to
-meet. A node's members are first compared with its leader, which joins large
-groups of copies without comparing all pairs. Nodes that still hold different
+meet. A node's members are first compared with a few leaders in turn, which joins
+large groups of copies without comparing all pairs. Nodes that still hold different
 components branch by further tokens while they are large; small ones are
 compared exhaustively. Every link is confirmed on the full sets of shingles.
 """
@@ -26,9 +26,10 @@ from cabflow.llm.common import likely_wanted
 from cabflow.llm.components import connected_components
 
 TOKENS = 64
-NODE_LIMIT = 100
+NODE_LIMIT = 1_000
 DEEPEST = 4
-BUCKET_ROWS = 5_000
+BUCKET_ROWS = 2_000
+LEADER_ROUNDS = 4
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -47,6 +48,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing. Rows with equal ids are one document; rows with a null id are left
     out of the join and have a null component.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     share = percent / 100
@@ -56,34 +58,46 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = (sketched.where("n > 0 and id is not null").groupBy("high", "low")
                .agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")).checkpoint())
 
+    likely = max(1, math.floor(TOKENS * share - 4 * math.sqrt(TOKENS * share * (1 - share))))
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return likely_wanted(texts, "id", wanted).mapInArrow(_sets(words), f"id {id_type}, shingles array<long>")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = (likely_wanted(texts, "id", wanted)
-                .mapInArrow(_sets(words), f"id {id_type}, shingles array<long>"))
+        sets = sets_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
         shared = F.size(F.array_intersect("of_a", "of_b"))
         return (both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
                 .where(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
 
-    likely = max(1, math.floor(TOKENS * share - 4 * math.sqrt(TOKENS * share * (1 - share))))
+    def close(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sizes and sketches allow a link."""
+        return (pairs.join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
+                .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
+                .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (_shared_tokens("sketch_a", "sketch_b") >= likely))
+                .select("a", "b").checkpoint())
 
     def token(place):
         return F.substring("sketch", place * 4 + 1, 4)
 
-    roots = classes.select("id", F.explode(F.array(*[F.xxhash64(F.lit(t), token(t)) for t in range(trees)])).alias("node"))
-    leaders = roots.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1").checkpoint()
-    members = roots.join(leaders, "node").select("id", "node", "leader").checkpoint()
-    met = members.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    close = (met.join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
-             .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
-             .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (_shared_tokens("sketch_a", "sketch_b") >= likely)))
-    links = confirmed(close.select("a", "b").checkpoint())
-    groups = connected_components(links)
-
-    open_ = _in_open_nodes(members.select("id", "node").join(groups.toDF("id", "component"), "id", "left")
-                           .withColumn("component", F.coalesce("component", "id")))
+    roots = classes.select("id", F.col("id").alias("component"),
+                           F.explode(F.array(*[F.xxhash64(F.lit(t), token(t)) for t in range(trees)])).alias("node"))
+    open_ = _in_open_nodes(roots)
+    groups = spark.createDataFrame([], f"node {id_type}, component {id_type}")
+    for number in range(LEADER_ROUNDS):
+        leaders = (open_.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(number), "id").alias("order"), "id", "component")).alias("leader"))
+                   .select("node", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led")).checkpoint())
+        met = (open_.join(leaders, "node").where("component != led")
+               .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+        links = confirmed(close(met)).checkpoint()
+        if links.isEmpty():
+            break
+        groups = connected_components(groups.toDF("a", "b").union(links))
+        open_ = _in_open_nodes(open_.select("id", "node").join(groups.toDF("id", "component"), "id", "left")
+                               .select("id", F.coalesce("component", "id").alias("component"), "node"))
+
     leaves, depth = open_.where(F.col("members") <= NODE_LIMIT), 1
     while depth < DEEPEST and not (large := open_.where(F.col("members") > NODE_LIMIT)).isEmpty():
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS - trees)) + trees
@@ -91,7 +105,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .select("id", "component", F.xxhash64("node", place, token(place.cast("int"))).alias("node")))
         open_, depth = _in_open_nodes(children), depth + 1
         leaves = leaves.union(open_ if depth == DEEPEST else open_.where(F.col("members") <= NODE_LIMIT))
-    rest = confirmed(_close_pairs(leaves, classes, percent, likely, id_type).checkpoint())
+    members = _blocks(leaves).join(classes.select("id", "n", "sketch"), "id").checkpoint()
+    buckets = F.pmod("node", F.lit(members.count() // BUCKET_ROWS + 1))
+    hopeful = members.groupBy(buckets).applyInPandas(_with_close_ones(percent, likely), f"id {id_type}, node long").checkpoint()
+    rest = (members.join(hopeful, ["id", "node"]).join(sets_of(hopeful.select("id").distinct()), "id")
+            .groupBy(buckets).applyInPandas(_linked(percent, likely), f"a {id_type}, b {id_type}"))
     groups = connected_components(groups.toDF("a", "b").union(rest)).toDF("first", "component")
 
     first = classes.select("high", "low", F.col("id").alias("first")).join(groups, "first", "left")
@@ -108,35 +126,58 @@ def _in_open_nodes(rows: DataFrame) -> DataFrame:
     return rows.join(nodes, "node").select("id", "component", "node", "members").checkpoint()
 
 
-def _close_pairs(leaves: DataFrame, classes: DataFrame, percent: int, likely: int, id_type: str) -> DataFrame:
-    """Pairs in the same node but different components whose sketches are close.
-
-    Nodes that stay large at the deepest level are cut into blocks, and each pair
-    of blocks is compared on its own, so no task holds a large node whole.
-    """
+def _blocks(leaves: DataFrame) -> DataFrame:
+    """The rows with nodes that are still too large cut into blocks: each pair of
+    blocks is a node of its own, so no task holds a large node whole."""
     blocks = F.ceil(F.col("members") / NODE_LIMIT).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    pieces = (leaves.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .select("id", "component", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
-    buckets = pieces.count() // BUCKET_ROWS + 1
+    cut = (leaves.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    return cut.select("id", "component", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
+
+
+def _nodes(rows: pd.DataFrame, percent: int, likely: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row's place with those of later rows in its node that belong to other
+    components and whose sizes and sketches allow a link. Rows are in node order."""
+    tokens = np.frombuffer(b"".join(rows["sketch"]), np.uint32).reshape(-1, TOKENS)
+    n, component = rows["n"].to_numpy(), rows["component"].to_numpy()
+    edges = np.flatnonzero(np.diff(rows["node"].to_numpy())) + 1
+    for start, end in zip([0, *edges], [*edges, len(rows)]):
+        for k in range(start, end - 1):
+            others = np.arange(k + 1, end)
+            others = others[(component[others] != component[k]) & (np.minimum(n[others], n[k]) * 100 >= np.maximum(n[others], n[k]) * percent)]
+            others = others[(tokens[others] == tokens[k]).sum(axis=1) >= likely]
+            if len(others):
+                yield k, others
+
+
+def _with_close_ones(percent: int, likely: int):
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node", ignore_index=True)
+        found = np.zeros(len(rows), bool)
+        for k, others in _nodes(rows, percent, likely):
+            found[k] = found[others] = True
+        return rows.loc[found, ["id", "node"]]
+    return find
+
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+def _linked(percent: int, likely: int):
+    """Links that join components, confirmed on the full sets; of several links
+    between two components in a node, one for each document is enough."""
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
-        tokens = np.frombuffer(b"".join(rows["sketch"]), np.uint32).reshape(-1, TOKENS)
-        ids, n, component = (rows[c].to_numpy() for c in ("id", "n", "component"))
-        found = []
-        edges = np.flatnonzero(np.diff(rows["node"].to_numpy())) + 1
-        for start, end in zip([0, *edges], [*edges, len(rows)]):
-            for k in range(start, end - 1):
-                others = np.arange(k + 1, end)
-                others = others[(component[others] != component[k])
-                                & (np.minimum(n[others], n[k]) * 100 >= np.maximum(n[others], n[k]) * percent)]
-                others = others[(tokens[others] == tokens[k]).sum(axis=1) >= likely]
-                found += [(min(ids[k], ids[x]), max(ids[k], ids[x])) for x in others]
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    return (pieces.join(classes.select("id", "n", "sketch"), "id").groupBy(F.pmod("node", F.lit(buckets)))
-            .applyInPandas(compare, f"a {id_type}, b {id_type}").distinct())
+        ids, component, sets = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["shingles"].to_list()
+        links = []
+        for k, others in _nodes(rows, percent, likely):
+            values = np.concatenate([sets[x] for x in others])
+            sizes = np.array([len(sets[x]) for x in others])
+            own = np.sort(sets[k])
+            hits = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+            shared = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+            similar = others[shared * (100 + percent) >= (sizes + len(own)) * percent]
+            _, first = np.unique(component[similar], return_index=True)
+            links += [(ids[k], ids[x]) for x in similar[first]]
+        return pd.DataFrame(links, columns=["a", "b"])
+    return find
 
 
 def _shared_tokens(a: str, b: str):
