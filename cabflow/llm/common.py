@@ -56,6 +56,14 @@ def running_total(numbers: Column) -> Column:
         t["sum"].alias("sum"), F.concat(a["all"], F.array(t["all"])).alias("all")))[0], lambda a: a["all"]))
 
 
+def settled(df: DataFrame, partition_rows: int = 250_000) -> DataFrame:
+    """The rows, computed once and kept in the session's shared checkpoint folder,
+    in no more partitions than they fill: small tables between the steps of a long
+    job otherwise cost a file for each pair of partitions in every shuffle."""
+    saved = df.checkpoint()
+    return saved.coalesce(saved.count() // partition_rows + 1)
+
+
 def likely_wanted(df: DataFrame, key: str, wanted: DataFrame, filter_bits: int = 26) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and a
     few others, without a shuffle of ``df``.

@@ -22,14 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import likely_wanted
+from cabflow.llm.common import likely_wanted, settled
 from cabflow.llm.components import connected_components
 
 TOKENS = 64
 NODE_LIMIT = 1_000
 DEEPEST = 4
 BUCKET_ROWS = 2_000
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 3
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -55,8 +55,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     trees = math.ceil(math.log(1 - recall) / math.log(1 - share * (1 - (1 - share) ** 2)))
 
     sketched = texts.mapInArrow(_sketches(words), f"id {id_type}, n long, high long, low long, sketch binary").checkpoint()
-    classes = (sketched.where("n > 0 and id is not null").groupBy("high", "low")
-               .agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")).checkpoint())
+    classes = settled(sketched.where("n > 0 and id is not null").groupBy("high", "low")
+                      .agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("sketch").alias("sketch")), 50_000)
 
     likely = max(1, math.floor(TOKENS * share - 4 * math.sqrt(TOKENS * share * (1 - share))))
 
@@ -74,10 +74,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def close(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sizes and sketches allow a link."""
-        return (pairs.join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
-                .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
-                .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (_shared_tokens("sketch_a", "sketch_b") >= likely))
-                .select("a", "b").checkpoint())
+        return settled(pairs.join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
+                       .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
+                       .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (_shared_tokens("sketch_a", "sketch_b") >= likely))
+                       .select("a", "b"))
 
     def token(place):
         return F.substring("sketch", place * 4 + 1, 4)
@@ -87,11 +87,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_ = _in_open_nodes(roots)
     groups = spark.createDataFrame([], f"node {id_type}, component {id_type}")
     for number in range(LEADER_ROUNDS):
-        leaders = (open_.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(number), "id").alias("order"), "id", "component")).alias("leader"))
-                   .select("node", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led")).checkpoint())
+        leaders = settled(open_.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(number), "id").alias("order"), "id", "component")).alias("leader"))
+                          .select("node", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led")))
         met = (open_.join(leaders, "node").where("component != led")
                .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-        links = confirmed(close(met)).checkpoint()
+        links = settled(confirmed(close(met)))
         if links.isEmpty():
             break
         groups = connected_components(groups.toDF("a", "b").union(links))
@@ -121,9 +121,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _in_open_nodes(rows: DataFrame) -> DataFrame:
     """The rows of nodes with more than one component, with the number of members."""
-    nodes = (rows.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("node", "members").checkpoint())
-    return rows.join(nodes, "node").select("id", "component", "node", "members").checkpoint()
+    nodes = settled(rows.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where("low < high").select("node", "members"))
+    return settled(rows.join(nodes, "node").select("id", "component", "node", "members"))
 
 
 def _blocks(leaves: DataFrame) -> DataFrame:

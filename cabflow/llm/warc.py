@@ -55,9 +55,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     ]
     record = F.concat(F.concat_ws(LINE, *lines), F.lit(RECORD_END), block)
-    size = rows.agg(F.sum("bytes")).first()[0] or 0
-    (joined.select(record.alias("value")).repartition(size // archive_bytes + 1)
-     .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
+    count, size = rows.agg(F.count("*"), F.sum(F.col("bytes") + 400)).first()
+    (joined.select(record.alias("value")).write.option("maxRecordsPerFile", max(1, count * archive_bytes // max(1, size or 1)))
+     .option("lineSep", RECORD_END).option("compression", "gzip").text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
