@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cabflow.llm.common import SPACE, with_results
+from cabflow.llm.common import SPACE, slices, with_results
 
 SEGMENT_BITS = 6
 
@@ -51,7 +51,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(seen_twice.value, np.uint8)
-        for batch in batches:
+        for batch in slices(batches):
             owner, line, digests = _line_digests(batch["text"], min_chars)
             first, second = _positions(digests, filter_bits)
             found = np.flatnonzero((bits[first >> 3] >> (first & 7) & 1) & (bits[second >> 3] >> (second & 7) & 1))
@@ -85,7 +85,7 @@ def _seen_twice(source: DataFrame, min_chars: int, filter_bits: int) -> bytes:
     shift = filter_bits - SEGMENT_BITS
 
     def set_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             _, _, digests = _line_digests(batch["text"], min_chars)
             once, counts = np.unique(np.concatenate(_positions(digests, filter_bits)), return_counts=True)
             twice = once[counts > 1]

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import likely_wanted, settled
+from cabflow.llm.common import likely_wanted, settled, slices
 from cabflow.llm.components import connected_components
 
 TOKENS = 64
@@ -192,7 +192,7 @@ class _WordHashes(dict):
     """Hashes of words, kept for the next time; starts anew when it is large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -215,7 +215,7 @@ def shingle_set(text: bytes, words: int, hashes: dict[bytes, int]) -> np.ndarray
 def _sketches(words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(x.as_py(), words, hashes) for x in pc.fill_null(batch["text"], "").cast(pa.binary())]
             n = np.array([len(x) for x in sets], np.int64)
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(x.tobytes()) for x in sets), np.int64).reshape(-1, 2)
@@ -236,7 +236,7 @@ def _minwise(values: np.ndarray) -> np.ndarray:
 def _sets(words: int):
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(x.as_py(), words, hashes).view(np.int64) for x in pc.fill_null(batch["text"], "").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
     return collect

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.common import slices
+
 # Splits text before byte-pair merging; belongs to the byte-level vocabulary's rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,7 +61,7 @@ def cut_documents(docs: DataFrame, rank_file: str, id_col: str, text_col: str, c
 
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-        for batch in batches:
+        for batch in slices(batches):
             out: list[tuple] = []
             for row, text in enumerate(batch["text"]):
                 ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [end_token], "<u4")
