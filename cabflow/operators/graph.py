@@ -31,7 +31,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-6, max_
     """``(node, rank)`` for every node of ``edges(src, dst, weight)``; ranks sum to 1.
 
     Stops when no rank changes by more than ``tol`` (relative to the mean
-    rank) over a step; the remaining error is then within about
+    rank) over ``check_every`` steps, and raises if that takes more than ``max_iter``; the remaining error is then within about
     ``tol * damping / (1 - damping)`` relative to the mean rank. The default
     keeps every rank, even the smallest (about (1 - d) / N), within about 1e-5
     relative of the exact solution.
@@ -60,14 +60,16 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-6, max_
     ranks = (nodes.join(in_w, "node", "left")
              .select("node", ((F.coalesce("w", F.lit(0.0)) / F.lit(total_w) + F.lit(1.0 / n)) / F.lit(2.0)).alias("rank"))
              .checkpoint(eager=True))
-    for i in range(1, max_iter + 1):
-        new = step(ranks).checkpoint(eager=True)
-        if i % check_every == 0:
-            delta = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            if delta is None or delta * n < tol:
-                ranks = new
-                break
-        ranks = new
+    for _ in range(0, max_iter, check_every):
+        last = ranks
+        for _ in range(check_every):
+            ranks = step(ranks)
+        ranks = ranks.checkpoint(eager=True)
+        delta = (ranks.join(last.select("node", F.col("rank").alias("old")), "node")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        if delta is None or delta * n < tol:
+            break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

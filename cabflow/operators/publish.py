@@ -4,7 +4,7 @@ Layout under an output root::
 
     <root>/parquet/<Service>/source_year=YYYY/source_month=M/part-*.parquet
     <root>/avro/<Service>/source_year=YYYY/source_month=M/part-*.avro
-    <root>/quarantine/service=<Service>/part-*.parquet
+    <root>/quarantine/service=<Service>/source_year=YYYY/source_month=M/part-*.parquet
 
 Each service is its own dataset (Yellow and Green are never merged in
 storage). Partitions are the month in the *file name*, so a stray pickup
@@ -14,6 +14,8 @@ exactly that month (dynamic partition overwrite).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,17 @@ def valid_trips(typed: DataFrame) -> DataFrame:
     return typed.filter("valid").select("service", *TRIP_COLUMN_NAMES, *PARTITION_COLUMNS)
 
 
+def publication_rows(typed: DataFrame) -> DataFrame:
+    """The columns that publishing and the quarantine need, so that keeping the
+    rows for several writes keeps nothing else; valid lines go without their text."""
+    return typed.select("service", *TRIP_COLUMN_NAMES, *PARTITION_COLUMNS, "valid", "line_id", "delivery_id", "source_file",
+                        "line_no", F.when(~F.col("valid"), F.col("text")).alias("text"), "reasons")
+
+
 def rejected_lines(typed: DataFrame) -> DataFrame:
     """Rejected lines with their reasons, for the quarantine output."""
     return typed.filter(~F.col("valid")).select(
-        "service", "line_id", "delivery_id", "source_file", "line_no", "text", "reasons")
+        "service", "line_id", "delivery_id", "source_file", "line_no", "text", "reasons", *PARTITION_COLUMNS)
 
 
 def dataset_path(out_root: str, fmt: str, service: str) -> str:
@@ -67,7 +76,16 @@ def publish_rows(rows: DataFrame, out_root: str, formats=FORMATS, services=tuple
 
 
 def write_quarantine(typed: DataFrame, out_root: str) -> None:
-    write_parquet(rejected_lines(typed), f"{out_root.rstrip('/')}/quarantine", ("service",))
+    write_parquet(rejected_lines(typed), f"{out_root.rstrip('/')}/quarantine", ("service", *PARTITION_COLUMNS))
+
+
+def empty_month(rows: DataFrame, out_root: str, service: str, fmt: str, year: int, month: int) -> None:
+    """Replace one published month by an empty one, after a correction that left no valid trip."""
+    path = f"{dataset_path(out_root, fmt, service)}/source_year={year}/source_month={month}"
+    if fmt == "parquet":
+        write_parquet(rows.limit(0).select(*[n for n, _ in SERVICE_COLUMNS[service]]), path)
+    else:
+        write_avro(rows.limit(0).select(*SERVICE_RECORD[service]), path, avro_record_schema(service))
 
 
 def read_service(spark: SparkSession, out_root: str, fmt: str, service: str) -> DataFrame | None:
@@ -95,9 +113,9 @@ def read_published(spark: SparkSession, out_root: str, fmt: str, services=tuple(
     return out
 
 
-def published_months(spark: SparkSession, out_root: str, fmt: str, service: str) -> DataFrame:
-    """(service, source_year, source_month) already published; empty when nothing is."""
+def published_months(spark: SparkSession, out_root: str, fmt: str, service: str) -> set[tuple[int, int]]:
+    """(source_year, source_month) already published, from the names of the files; empty when nothing is."""
     df = read_service(spark, out_root, fmt, service)
-    if df is None:
-        return spark.createDataFrame([], "service string, source_year int, source_month int")
-    return df.select("service", *PARTITION_COLUMNS).distinct()
+    names = df.inputFiles() if df is not None else []
+    found = (re.search(r"/source_year=(\d+)/source_month=(\d+)/", name) for name in names)
+    return {(int(m[1]), int(m[2])) for m in found if m}

@@ -13,6 +13,7 @@ from cabflow.operators.conform import conform, header_layouts
 from cabflow.plans import landing_sql as S
 from cabflow.schemas import SERVICE_COLUMNS, TRIP_COLUMNS
 from cabflow.session import bounded_broadcast
+from cabflow.sources.download import month_manifest
 from cabflow.sources.landed import (
     delivery_status, file_deliveries, selected_lines, trip_lines, with_text,
 )
@@ -266,3 +267,26 @@ SELECT p.source_file, p.first_delivery_id, p.latest_delivery_id,
        CAST(COALESCE(SUM(greatest(t.f - t.l, 0)), 0) AS BIGINT) AS withdrawn
 FROM pairs p LEFT JOIN t USING (source_file) GROUP BY 1, 2, 3
 """
+
+
+def monthly_file_manifest(spark: SparkSession, root: str, first: tuple[int, int] = (2019, 1), last: tuple[int, int] = (2024, 12),
+                          base_url: str = "https://s3.amazonaws.com/nyc-tlc/trip+data/") -> DataFrame:
+    """The monthly files of a range that the download log has never seen, with
+    the address to fetch them from and the path to land them at."""
+    name = F.element_at(F.split("source_file", "/"), -1)
+    logged = file_deliveries(spark, root).select(
+        F.split("source_file", "/")[0].alias("service"), F.regexp_extract(name, r"(\d{4})-\d{2}", 1).try_cast("int").alias("year"),
+        F.regexp_extract(name, r"\d{4}-(\d{2})", 1).try_cast("int").alias("month")).distinct()
+    return (month_manifest(spark, list(SERVICE_COLUMNS), first, last, base_url).join(logged, ["service", "year", "month"], "left_anti")
+            .select("service", "year", "month", "url", F.col("source_file").alias("landing_path")))
+
+
+MONTHLY_FILE_MANIFEST_SQL = """
+WITH months AS (
+  SELECT s.service, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+         lower(s.service) || '_tripdata_' || strftime(d, '%Y-%m') || '.csv' AS name, strftime(d, '%Y-%m') AS label
+  FROM (VALUES ('Yellow'), ('Green')) s(service), generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH) g(d))
+SELECT service, year, month, 'https://s3.amazonaws.com/nyc-tlc/trip+data/' || name AS url, service || '/' || name AS landing_path
+FROM months m
+WHERE NOT EXISTS (SELECT 1 FROM file_deliveries f WHERE split_part(f.source_file, '/', 1) = m.service AND contains(split_part(f.source_file, '/', -1), m.label))
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.conform import bind_fields, conform, header_layouts
 from cabflow.operators.publish import (
-    FORMATS, publish_rows, published_months, read_published, valid_trips, write_quarantine,
+    FORMATS, empty_month, publication_rows, publish_rows, published_months, read_published, valid_trips, write_quarantine,
 )
 from cabflow.plans import landing_sql as S
 from cabflow.schemas import (
@@ -91,7 +91,7 @@ MERGE_SERVICE_FILES_SQL = S.MERGED_FIELDS_SQL
 
 
 def _publish(spark: SparkSession, root: str, out: str, formats, quarantine: bool = True) -> None:
-    typed = validated_lines(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = publication_rows(validated_lines(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         publish_rows(valid_trips(typed), out, formats)
         if quarantine:
@@ -137,6 +137,21 @@ def publish_trip_formats(spark: SparkSession, root: str, out_root: str | None =
     return published_counts(spark, out)
 
 
+def published_month_inventory(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Trips, bytes and data files of every published month, by service and format."""
+    out = _out(spark, out_root, "published_month_inventory")
+    _publish(spark, root, out, FORMATS)
+    stored = []
+    for fmt in FORMATS:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{out}/{fmt}").select("path", "length")
+        place = F.regexp_extract("path", r"/([^/]+)/source_year=\d+/source_month=\d+/[^/]+$", 1)
+        stored.append(files.select(place.alias("service"), F.lit(fmt).alias("format"), "length", *[
+            F.regexp_extract("path", rf"/{c}=(\d+)/", 1).cast("int").alias(c) for c in PARTITION_COLUMNS]))
+    keys = ["service", "format", *PARTITION_COLUMNS]
+    sizes = stored[0].unionByName(stored[1]).groupBy(*keys).agg(F.sum("length").alias("bytes"), F.count("*").alias("files"))
+    return published_counts(spark, out).join(sizes, keys).select(*keys, "rows", "bytes", "files")
+
+
 PUBLISH_TRIP_FORMATS_SQL = ("WITH v AS (" + S.VALID_ROWS_SQL + ")"
                             + """
 SELECT service, f.format, source_year, source_month, COUNT(*) AS rows
@@ -173,7 +188,7 @@ def reconcile(source: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
 def verify_published_outputs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish both formats, read them back and count rows missing from or unexpected in each."""
     out = _out(spark, out_root, "verify_published_outputs")
-    typed = validated_lines(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = publication_rows(validated_lines(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         publish_rows(valid_trips(typed), out, FORMATS)
         write_quarantine(typed, out)
@@ -205,35 +220,40 @@ def _month_list(first, last) -> list[tuple[int, int]]:
 
 def backfill(spark: SparkSession, root: str, out_root: str, services=SERVICES,
              first=BACKFILL_FIRST, last=BACKFILL_LAST, replace: bool = False, formats=FORMATS) -> DataFrame:
-    """Load every service month in range not yet published, or all of them with ``replace``.
+    """Load every service month in range that a format lacks, or all of them with ``replace``.
 
-    Returns the (service, source_year, source_month) months that were loaded.
-    Months outside the range are never written; with dynamic partition
-    overwrite, months not loaded survive.
+    Returns the (service, source_year, source_month) months that were loaded into
+    any format. Months outside the range are never written, nor are those that a
+    format already has. A reloaded month without a valid line becomes empty.
+    Rejected lines of the loaded months go to the quarantine.
     """
     for s in services:
         if s not in SERVICE_COLUMNS:
             raise ValueError(f"unknown service {s!r}")
-    grid = spark.createDataFrame([(s, y, m) for s in services for y, m in _month_list(first, last)],
-                                 "service string, source_year int, source_month int")
-    todo = grid
-    if not replace:
-        for s in services:
-            for fmt in formats:
-                todo = todo.join(published_months(spark, out_root, fmt, s), ["service", *PARTITION_COLUMNS], "left_anti")
-    # The months to load are bounded by the requested range; fix them before
-    # writing, since writing re-reads the published months.
-    months = [tuple(r) for r in todo.collect()]
-    todo = spark.createDataFrame(months, "service string, source_year int, source_month int")
+    wanted = {(s, *month) for s in services for month in _month_list(first, last)}
+    published = {fmt: {(s, *month) for s in services for month in published_months(spark, out_root, fmt, s)} for fmt in formats}
+    todo = {fmt: wanted if replace else wanted - published[fmt] for fmt in formats}
+    # The months to load are bounded by the requested range.
+    months = sorted(set().union(*todo.values()))
+    schema = "service string, source_year int, source_month int"
+    loaded = spark.createDataFrame(months, schema)
     if months:
-        typed = validated_lines(spark, root).join(bounded_broadcast(todo, len(months)),
-                                                  ["service", *PARTITION_COLUMNS], "left_semi")
+        keys = ["service", *PARTITION_COLUMNS]
+        typed = publication_rows(validated_lines(spark, root).join(bounded_broadcast(loaded, len(months)), keys, "left_semi"))
         typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            publish_rows(valid_trips(typed), out_root, formats, services)
+            valid = valid_trips(typed)
+            filled = {tuple(r) for r in valid.select(*keys).distinct().collect()}
+            for fmt in formats:
+                if todo[fmt]:
+                    own = spark.createDataFrame(sorted(todo[fmt]), schema)
+                    publish_rows(valid.join(F.broadcast(own), keys, "left_semi"), out_root, [fmt], services)
+                for service, year, month in sorted((todo[fmt] & published[fmt]) - filled):
+                    empty_month(valid, out_root, service, fmt, year, month)
+            write_quarantine(typed, out_root)
         finally:
             typed.unpersist()
-    return todo
+    return loaded
 
 
 def backfill_months(spark: SparkSession, root: str, out_root: str | None = None, replace: bool = True) -> DataFrame:

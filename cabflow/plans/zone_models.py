@@ -23,7 +23,7 @@ def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     before any iteration, so the iterations run on at most zones^2 rows.
     """
     edges = (trips(spark, root).groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+             .agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint())
     ranks = pagerank(edges)
     return ranks.select(F.col("node").cast("int").alias("location_id"), "rank")
 
@@ -49,9 +49,8 @@ def zone_demand_clusters(spark: SparkSession, root: str, k: int = CLUSTERS, seed
                        array_to_vector(F.transform("_arr", lambda x: x / F.col("pickups"))).alias("features"),
                        (F.aggregate(F.slice("_arr", 121, 48), F.lit(0).cast("bigint"), lambda a, x: a + x)
                         / F.col("pickups")).alias("weekend_share"))
-    features = prof
-    kk = max(1, min(k, features.count()))
-    model = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    features = prof.checkpoint()  # one row per zone
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     clustered = model.transform(features)
     peak = F.array_position(F.col("_arr"), F.array_max("_arr")) - 1
     return clustered.select(

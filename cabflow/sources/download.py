@@ -78,10 +78,12 @@ def _filesystem(path: str):
 
 def _fetch(landing: str, timeout_s: int):
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import http.client
         import urllib.error
         import urllib.request
 
         import pyarrow as pa
+        import pyarrow.fs
         import pyarrow.parquet as pq
 
         fs, base = _filesystem(landing)
@@ -95,7 +97,7 @@ def _fetch(landing: str, timeout_s: int):
             out = []
             for r in req.itertuples(index=False):
                 did, requested = int(r.delivery_id), dt.datetime.now()
-                status, code, expected, received, nlines, lines_path = "error", None, None, None, None, None
+                status, code, expected, received, nlines, lines_path, tmp = "error", None, None, None, None, None, None
                 try:
                     with urllib.request.urlopen(r.url, timeout=timeout_s) as resp:
                         code = getattr(resp, "status", None) or 200
@@ -146,6 +148,11 @@ def _fetch(landing: str, timeout_s: int):
                     code, status = (404, "missing") if missing else (None, "error")
                 except FileNotFoundError:
                     code, status = 404, "missing"
+                except (OSError, http.client.HTTPException):
+                    # The connection broke or timed out: give up this file, keep the others.
+                    status, received, nlines = "error", None, None
+                    if tmp and fs.get_file_info(tmp).type != pa.fs.FileType.NotFound:
+                        fs.delete_dir(tmp)
                 manifest = pa.Table.from_pylist([{
                     "service": r.service, "source_file": r.source_file, "url": r.url, "requested_at": requested,
                     "landed_at": landed_at if lines_path else None, "http_status": code, "content_length": expected,

@@ -47,3 +47,39 @@ def test_fetch_lands_lines_and_manifests(spark):
     by = {r["delivery_id"]: r for r in manifests}
     assert by[1]["received_bytes"] == len(body.encode("utf-8")) and by[1]["lines_path"]
     assert by[2]["received_bytes"] is None and by[2]["lines_path"] is None
+
+
+def test_a_broken_connection_leaves_the_other_files(spark, tmp_path):
+    """The second of three made-up responses times out in mid-body."""
+    import urllib.request
+
+    class Response:
+        status, headers = 200, {"Content-Length": "6"}
+
+        def __init__(self, url):
+            self.parts = [b"a\nb", b"\nc\n"] if "bad" not in url else [b"a\n", None]
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            return False
+
+        def read(self, size):
+            part = self.parts.pop(0) if self.parts else b""
+            if part is None:
+                raise TimeoutError("timed out")
+            return part
+
+    import pandas as pd
+
+    from cabflow.sources import download
+    original = urllib.request.urlopen
+    urllib.request.urlopen = lambda url, timeout: Response(url)
+    try:
+        requests = pd.DataFrame({"delivery_id": [1, 2, 3], "service": "Yellow", "source_file": ["a", "b", "c"], "url": ["x://1", "x://bad", "x://3"]})
+        [status] = download._fetch(str(tmp_path), 1)(iter([requests]))
+    finally:
+        urllib.request.urlopen = original
+    assert status["status"].tolist() == ["ok", "error", "ok"]
+    assert sorted(p.name for p in (tmp_path / "lines").iterdir()) == ["delivery_id=1", "delivery_id=3"]

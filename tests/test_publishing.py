@@ -86,3 +86,32 @@ def test_verify_detects_dropped_altered_and_duplicated_rows(spark, small_root):
     assert (r["missing"], r["unexpected"], r["rows"]) == (2, 2, good.count())
     [ok] = [x for x in publishing.reconcile(source, {"parquet": good}).collect() if x["service"] == "Yellow"]
     assert (ok["missing"], ok["unexpected"]) == (0, 0)
+
+
+def test_backfill_loads_what_one_format_lacks(spark, small_root):
+    out = work_dir(spark, "test-backfill-format")
+    publishing.backfill(spark, small_root, out, first=(2024, 1), last=(2024, 2), formats=("parquet",))
+    publishing.backfill(spark, small_root, out, first=(2024, 1), last=(2024, 2))
+    counts = {tuple(r)[:4]: r["rows"] for r in publishing.published_counts(spark, out).collect()}
+    assert len(counts) == 8
+    assert all(counts[(s, "avro", y, m)] == n for (s, _, y, m), n in counts.items())
+
+
+def test_reloading_a_month_without_valid_lines_empties_it(spark, small_root, monkeypatch):
+    out = work_dir(spark, "test-backfill-empty")
+    publishing.backfill(spark, small_root, out, first=(2024, 1), last=(2024, 3))
+    whole = publishing.validated_lines
+    monkeypatch.setattr(publishing, "validated_lines", lambda *a: whole(*a).where("source_month != 2"))
+    publishing.backfill(spark, small_root, out, first=(2024, 2), last=(2024, 3), replace=True)
+    for fmt in publishing.FORMATS:
+        assert {r[0] for r in read_published(spark, out, fmt).select("source_month").distinct().collect()} == {1, 3}
+
+
+def test_inventory_matches_the_files(spark, small_root):
+    out = work_dir(spark, "test-inventory")
+    rows = publishing.published_month_inventory(spark, small_root, out).collect()
+    counts = {tuple(r)[:4]: r["rows"] for r in publishing.published_counts(spark, out).collect()}
+    assert {(r["service"], r["format"], r["source_year"], r["source_month"]): r["rows"] for r in rows} == counts
+    for r in rows:
+        files = glob.glob(f"{_local(out)}/{r['format']}/{r['service']}/source_year={r['source_year']}/source_month={r['source_month']}/part-*")
+        assert (len(files), sum(map(os.path.getsize, files))) == (r["files"], r["bytes"])

@@ -8,6 +8,7 @@ from cabflow.plans import (
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (landing_reports.monthly_file_manifest, landing_reports.MONTHLY_FILE_MANIFEST_SQL),
     (time_reports.trips_by_pickup_hour, time_reports.PICKUP_HOUR_PROFILE_SQL),
     (time_reports.trips_by_pickup_weekday, time_reports.PICKUP_WEEKDAY_PROFILE_SQL),
     (time_reports.trips_by_weekday_hour, time_reports.WEEKDAY_HOUR_PROFILE_SQL),
