@@ -3,9 +3,10 @@
 Documents with equal sets of word shingles are one class from the start. Every
 other class has a sketch of minwise tokens. In each of several independent trees,
 a class goes to the node of one of its tokens, so similar documents tend to
-meet. A node's members are first compared with a few leaders in turn, which joins
-large groups of copies without comparing all pairs. Nodes that still hold different
-components branch by further tokens while they are large; small ones are
+meet. A node's members are first compared with its leader, which joins large groups
+of copies without comparing all pairs. Nodes that still hold different components
+branch by further tokens while that makes them smaller. In the leaves, each component
+is first joined to the nearest other one by sketch; what then still differs is
 compared exhaustively. Every link is confirmed on the full sets of shingles.
 """
 
@@ -29,7 +30,7 @@ TOKENS = 64
 NODE_LIMIT = 1_000
 DEEPEST = 4
 BUCKET_ROWS = 2_000
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 1
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -87,7 +88,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_ = _in_open_nodes(roots)
     groups = spark.createDataFrame([], f"node {id_type}, component {id_type}")
     for number in range(LEADER_ROUNDS):
-        leaders = settled(open_.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(number), "id").alias("order"), "id", "component")).alias("leader"))
+        leaders = settled(open_.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(number), "node", "id").alias("order"), "id", "component")).alias("leader"))
                           .select("node", F.col("leader.id").alias("leader"), F.col("leader.component").alias("led")))
         met = (open_.join(leaders, "node").where("component != led")
                .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
@@ -98,16 +99,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         open_ = _in_open_nodes(open_.select("id", "node").join(groups.toDF("id", "component"), "id", "left")
                                .select("id", F.coalesce("component", "id").alias("component"), "node"))
 
-    leaves, depth = open_.where(F.col("members") <= NODE_LIMIT), 1
-    while depth < DEEPEST and not (large := open_.where(F.col("members") > NODE_LIMIT)).isEmpty():
+    # Copies stay together however often they branch: a node whose parent was hardly larger is a leaf.
+    divisible = F.col("members") > NODE_LIMIT
+    leaves, large, depth = open_.where(~divisible), open_.where(divisible), 1
+    while depth < DEEPEST and not large.isEmpty():
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS - trees)) + trees
         children = (large.join(classes.select("id", "sketch"), "id").withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
-                    .select("id", "component", F.xxhash64("node", place, token(place.cast("int"))).alias("node")))
+                    .select("id", "component", F.xxhash64("node", place, token(place.cast("int"))).alias("node"), F.col("members").alias("parent")))
         open_, depth = _in_open_nodes(children), depth + 1
-        leaves = leaves.union(open_ if depth == DEEPEST else open_.where(F.col("members") <= NODE_LIMIT))
+        branches = divisible & (2 * F.col("members") * F.col("members") < F.col("parent") * F.col("parent")) & F.lit(depth < DEEPEST)
+        leaves, large = leaves.union(open_.where(~branches).drop("parent")), open_.where(branches).drop("parent")
     members = _blocks(leaves).join(classes.select("id", "n", "sketch"), "id").checkpoint()
     buckets = F.pmod("node", F.lit(members.count() // BUCKET_ROWS + 1))
-    hopeful = members.groupBy(buckets).applyInPandas(_with_close_ones(percent, likely), f"id {id_type}, node long").checkpoint()
+    nearest = members.groupBy(buckets).applyInPandas(_nearest(percent, likely), f"a {id_type}, b {id_type}")
+    links = settled(confirmed(settled(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())))
+    groups = connected_components(groups.toDF("a", "b").union(links))
+    members = (members.drop("component").join(groups.toDF("id", "component"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    hopeful = settled(members.groupBy(buckets).applyInPandas(_with_close_ones(percent, likely), f"id {id_type}, node long"))
     rest = (members.join(hopeful, ["id", "node"]).join(sets_of(hopeful.select("id").distinct()), "id")
             .groupBy(buckets).applyInPandas(_linked(percent, likely), f"a {id_type}, b {id_type}"))
     groups = connected_components(groups.toDF("a", "b").union(rest)).toDF("first", "component")
@@ -123,7 +132,7 @@ def _in_open_nodes(rows: DataFrame) -> DataFrame:
     """The rows of nodes with more than one component, with the number of members."""
     nodes = settled(rows.groupBy("node").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low < high").select("node", "members"))
-    return settled(rows.join(nodes, "node").select("id", "component", "node", "members"))
+    return settled(rows.join(nodes, "node").select(*rows.columns, "members"))
 
 
 def _blocks(leaves: DataFrame) -> DataFrame:
@@ -135,9 +144,10 @@ def _blocks(leaves: DataFrame) -> DataFrame:
     return cut.select("id", "component", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
 
 
-def _nodes(rows: pd.DataFrame, percent: int, likely: int) -> Iterator[tuple[int, np.ndarray]]:
+def _nodes(rows: pd.DataFrame, percent: int, likely: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each row's place with those of later rows in its node that belong to other
-    components and whose sizes and sketches allow a link. Rows are in node order."""
+    components and whose sizes and sketches allow a link, and the number of tokens
+    shared with each. Rows are in node order."""
     tokens = np.frombuffer(b"".join(rows["sketch"]), np.uint32).reshape(-1, TOKENS)
     n, component = rows["n"].to_numpy(), rows["component"].to_numpy()
     edges = np.flatnonzero(np.diff(rows["node"].to_numpy())) + 1
@@ -145,16 +155,33 @@ def _nodes(rows: pd.DataFrame, percent: int, likely: int) -> Iterator[tuple[int,
         for k in range(start, end - 1):
             others = np.arange(k + 1, end)
             others = others[(component[others] != component[k]) & (np.minimum(n[others], n[k]) * 100 >= np.maximum(n[others], n[k]) * percent)]
-            others = others[(tokens[others] == tokens[k]).sum(axis=1) >= likely]
-            if len(others):
-                yield k, others
+            shared = (tokens[others] == tokens[k]).sum(axis=1)
+            if (shared >= likely).any():
+                yield k, others[shared >= likely], shared[shared >= likely]
+
+
+def _nearest(percent: int, likely: int):
+    """For each component in a node, the pair with another one that shares most tokens."""
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node", ignore_index=True)
+        most, partner = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        for k, others, shared in _nodes(rows, percent, likely):
+            nearer = shared > most[others]
+            most[others[nearer]], partner[others[nearer]] = shared[nearer], k
+            if shared.max() > most[k]:
+                most[k], partner[k] = shared.max(), others[shared.argmax()]
+        best = (rows[["node", "component"]].assign(most=most).loc[most > 0]
+                .sort_values("most", ascending=False, kind="stable").drop_duplicates(["node", "component"]).index.to_numpy())
+        ids = rows["id"].to_numpy()
+        return pd.DataFrame({"a": ids[best], "b": ids[partner[best]]})
+    return find
 
 
 def _with_close_ones(percent: int, likely: int):
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
         found = np.zeros(len(rows), bool)
-        for k, others in _nodes(rows, percent, likely):
+        for k, others, _ in _nodes(rows, percent, likely):
             found[k] = found[others] = True
         return rows.loc[found, ["id", "node"]]
     return find
@@ -167,7 +194,7 @@ def _linked(percent: int, likely: int):
         rows = rows.sort_values("node", ignore_index=True)
         ids, component, sets = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["shingles"].to_list()
         links = []
-        for k, others in _nodes(rows, percent, likely):
+        for k, others, _ in _nodes(rows, percent, likely):
             values = np.concatenate([sets[x] for x in others])
             sizes = np.array([len(sets[x]) for x in others])
             own = np.sort(sets[k])
