@@ -27,7 +27,7 @@ from cabflow.schemas import (
     PARTITION_COLUMNS, SERVICE_COLUMNS, TRIP_COLUMN_NAMES, TRIP_COLUMNS, YELLOW_COLUMNS,
     struct_type,
 )
-from cabflow.session import bounded_broadcast, work_dir
+from cabflow.session import bounded_broadcast, dealt, work_dir
 from cabflow.sinks.files import read_csv, read_parquet, write_csv, write_parquet
 from cabflow.sources.landed import path_parts, selected_lines, trip_lines
 
@@ -300,9 +300,7 @@ def export_xlsx_shards(spark: SparkSession, root: str, out_root: str | None = No
     from cabflow.sources.tables import trips
 
     out = _out(spark, out_root, "export_xlsx_shards")
-    from cabflow.session import spread
-
-    manifest = export_xlsx(spread(trips(spark, root)), f"{out}/xlsx", "service", max_rows or MAX_DATA_ROWS)
+    manifest = export_xlsx(dealt(trips(spark, root)), f"{out}/xlsx", "service", max_rows or MAX_DATA_ROWS)
     manifest.write.mode("overwrite").parquet(f"{out}/workbooks")
     return spark.read.parquet(f"{out}/workbooks")
 

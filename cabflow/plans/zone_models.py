@@ -13,6 +13,8 @@ from cabflow.sources.tables import trips
 
 CLUSTERS = 6
 CLUSTER_SEED = 7
+# How many pickups at the city's usual hours are added to each zone's own.
+PRIOR_PICKUPS = 500
 
 
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -34,23 +36,29 @@ def zone_demand_clusters(spark: SparkSession, root: str, k: int = CLUSTERS, seed
     Each zone's pickups over both services are counted in the 168 hours of
     the week (weekday x hour of day) and divided by the zone's total, so
     zones cluster by when they are busy rather than by how busy they are.
-    k-means runs on those profile vectors. Output: zone, cluster, pickups,
+    ``PRIOR_PICKUPS`` at the city's usual hours are added first, which keeps zones
+    with few pickups near the average instead of in clusters of their own.
+    k-means runs on those profile vectors, weighted by pickups. Output: zone, cluster, pickups,
     the busiest weekday and hour, and the weekend share of pickups.
     """
     slots = trips(spark, root).select(
         "PULocationID", ((dow_of("tpep_pickup_datetime") - 1) * 24 + hour_of("tpep_pickup_datetime")).alias("slot"))
-    counts = slots.groupBy("PULocationID", "slot").agg(F.count(F.lit(1)).alias("n"))
+    counts = slots.groupBy("PULocationID", "slot").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # At most 168 rows, one for each hour of the week.
+    city = {r["slot"]: r["n"] for r in counts.groupBy("slot").agg(F.sum("n").alias("n")).collect()}
+    total = max(1, sum(city.values()))
+    usual = F.array(*[F.lit(PRIOR_PICKUPS * city.get(slot, 0) / total) for slot in range(168)])
     # One row per zone with its 168 weekly hour counts (a bounded map per zone).
     per_zone = counts.groupBy("PULocationID").agg(
         F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("m"), F.sum("n").alias("pickups"))
     arr = F.transform(F.sequence(F.lit(0), F.lit(167)), lambda i: F.coalesce(F.element_at("m", i), F.lit(0)))
     prof = per_zone.select("PULocationID", "pickups", arr.alias("_arr"))
     prof = prof.select("PULocationID", "pickups", "_arr",
-                       array_to_vector(F.transform("_arr", lambda x: x / F.col("pickups"))).alias("features"),
+                       array_to_vector(F.zip_with("_arr", usual, lambda own, prior: (own + prior) / (F.col("pickups") + PRIOR_PICKUPS))).alias("features"),
                        (F.aggregate(F.slice("_arr", 121, 48), F.lit(0).cast("bigint"), lambda a, x: a + x)
                         / F.col("pickups")).alias("weekend_share"))
     features = prof.checkpoint()  # one row per zone
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="pickups").fit(features)
     clustered = model.transform(features)
     peak = F.array_position(F.col("_arr"), F.array_max("_arr")) - 1
     return clustered.select(

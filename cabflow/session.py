@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Row bound below which a dimension is shipped to every task instead of
 # shuffling the large side of a join.
 BROADCAST_ROW_LIMIT = 2_000_000
+SCAN_PARTITIONS = "spark.cabflow.scanPartitions"
 
 
 def build_session(app: str = "cabflow", master: str | None = None,
@@ -57,16 +58,11 @@ def bounded_broadcast(df: DataFrame, bound_rows: int, limit: int = BROADCAST_ROW
     return F.broadcast(df) if bound_rows <= limit else df
 
 
-def spread(df: DataFrame, scan: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition ``df`` when its input scan yields fewer splits
-    than the cluster has cores.
+def dealt(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly into as many partitions as the session's setting
+    ``spark.cabflow.scanPartitions`` names; unchanged, without a shuffle, if unset.
 
-    A large landed file in a single row group is read by one task; text
-    parsing downstream is heavy enough that spreading it first is cheaper.
-    ``scan`` is the plain table scan ``df`` derives from (default ``df``);
-    only its split count is inspected. Inputs that already arrive in many
-    splits (the usual case at scale) are returned unchanged.
+    Set it for landed files in a few large row groups, which Spark can't split.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    probe = scan if scan is not None else df
-    return df.repartition(target) if probe.rdd.getNumPartitions() < target else df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

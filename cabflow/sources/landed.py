@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.paths import service_of, source_month, source_year
 from cabflow.functions.text import line_bytes, strip_cr
-from cabflow.session import bounded_broadcast, spread
+from cabflow.session import bounded_broadcast, dealt
 from cabflow.sources.tables import read_table
 
 
@@ -83,19 +83,18 @@ def selected_lines(spark: SparkSession, root: str, version: str = "current") ->
 
     version: 'current' keeps each path's latest complete delivery, 'first' its
     earliest complete delivery, 'all' every delivery in the line table. The
-    result is spread over the cores when the line table arrives in few splits,
-    since parsing follows.
+    session may name a number of partitions for them (``session.dealt``).
     """
     lines = trip_lines(spark, root)
     if version == "all":
-        return spread(lines)
+        return dealt(lines)
     deliveries = file_deliveries(spark, root)
     status = delivery_status(deliveries, lines)
     chosen = current_deliveries(status) if version == "current" else first_deliveries(status)
     if version not in ("current", "first"):
         raise ValueError(f"unknown version {version!r}")
     keep = bounded_broadcast(chosen.select("delivery_id"), deliveries.count())
-    return spread(lines.join(keep, "delivery_id", "left_semi"), scan=lines)
+    return dealt(lines.join(keep, "delivery_id", "left_semi"))
 
 
 def path_parts(df: DataFrame, path_col: str = "source_file") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.graph import pagerank
 from cabflow.plans import trip_models, zone_models
+from tests.conftest import data_dir
 
 
 def _exact_rank(edges):
@@ -83,3 +84,22 @@ def test_demand_forecast_close_to_or_better_than_baseline(spark, root):
     m = p.join(base, on=["service", "dow", "h"])
     for _, g in m.groupby("service"):
         assert (g.trips - g.predicted_trips).abs().mean() <= 1.05 * (g.trips - g.b).abs().mean()
+
+
+def test_clusters_separate_demand_shapes_despite_sparse_zones(spark, tmp_path):
+    """Invented pickups: ten zones busy on weekday mornings, ten on weekend nights, twenty with one pickup each."""
+    from cabflow.sources.tables import trips
+    zones = spark.range(40).select(F.col("id").cast("int").alias("zone"), F.when(F.col("id") < 20, 1500).otherwise(1).alias("n"))
+    pickups = zones.select("zone", F.explode(F.sequence(F.lit(1), "n")).alias("k"))
+    day = F.when(F.col("zone") < 10, F.col("k") % 5 + 1).otherwise(F.col("k") % 2 + 6)
+    hour = F.when(F.col("zone") < 10, F.col("k") % 3 + 7).otherwise(F.when(F.col("zone") < 20, F.col("k") % 3 + 21).otherwise(F.col("zone") % 24))
+    made = pickups.select("zone", F.make_timestamp_ntz(F.lit(2024), F.lit(1), day, hour, F.lit(0), F.lit(0)).alias("at"))
+    for name in ("yellow_trips", "green_trips"):
+        empty = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").limit(0)
+        rows = made if name == "yellow_trips" else made.limit(0)
+        columns = {"PULocationID": F.col("zone"), "tpep_pickup_datetime": F.col("at")}
+        rows.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in empty.schema]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert trips(spark, str(tmp_path)).count() == 20 * 1500 + 20
+    found = {r["PULocationID"]: r["cluster"] for r in zone_models.zone_demand_clusters(spark, str(tmp_path), k=2).collect()}
+    assert len(found) == 40
+    assert len({found[z] for z in range(10)}) == len({found[z] for z in range(10, 20)}) == 1 and found[0] != found[10]
