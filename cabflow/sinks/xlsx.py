@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.functions.storage import filesystem
+
 # Data rows per sheet: the sheet row limit (1,048,576) minus the header row.
 MAX_DATA_ROWS = 1_048_575
 
@@ -105,17 +107,6 @@ def _rows_xml(pdf: pd.DataFrame, kinds: dict[str, str]) -> pd.Series:
     return out + "</row>"
 
 
-def _filesystem(path: str):
-    import pyarrow.fs as pafs
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
-    if path.startswith("s3a://"):
-        path = "s3://" + path[len("s3a://"):]
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
-
-
 class _Workbook:
     def __init__(self, fs, final: str, tmp: str, sheet: str, header: list[str]):
         self.fs, self.final, self.tmp, self.rows = fs, final, tmp, 0
@@ -147,7 +138,7 @@ def _writer(out_dir: str, group_col: str, columns: list[str], kinds: dict[str, s
 
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        fs, base = _filesystem(out_dir)
+        fs, base = filesystem(out_dir)
         open_books: dict[str, _Workbook] = {}
         seq: dict[str, int] = {}
         done: list[tuple[str, str, int]] = []

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.functions.storage import filesystem
 from cabflow.schemas import SERVICE_COLUMNS
 
 DEFAULT_TIMEOUT_S = 1000
@@ -65,17 +67,6 @@ def month_manifest(spark: SparkSession, services, first: tuple[int, int], last:
                          F.concat_ws("/", F.col("service"), name).alias("source_file"))
 
 
-def _filesystem(path: str):
-    import pyarrow.fs as pafs
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
-    if path.startswith("s3a://"):
-        path = "s3://" + path[len("s3a://"):]
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
-
-
 def _fetch(landing: str, timeout_s: int):
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import http.client
@@ -86,7 +77,7 @@ def _fetch(landing: str, timeout_s: int):
         import pyarrow.fs
         import pyarrow.parquet as pq
 
-        fs, base = _filesystem(landing)
+        fs, base = filesystem(landing)
         line_schema = pa.schema([("line_id", pa.int64()), ("source_file", pa.string()),
                                  ("landed_at", pa.timestamp("us")), ("line_no", pa.int32()), ("line", pa.string())])
         manifest_schema = pa.schema([("service", pa.string()), ("source_file", pa.string()), ("url", pa.string()),
@@ -103,8 +94,9 @@ def _fetch(landing: str, timeout_s: int):
                         code = getattr(resp, "status", None) or 200
                         cl = resp.headers.get("Content-Length")
                         expected = int(cl) if cl is not None else None
-                        folder = f"{base.rstrip('/')}/lines/delivery_id={did}"
-                        tmp = f"{base.rstrip('/')}/lines/_incoming-{did}"
+                        run = uuid.uuid4().hex[:12]
+                        folder = f"delivery_id={did}"
+                        tmp = f"{base.rstrip('/')}/lines/_incoming-{did}-{run}"
                         fs.create_dir(tmp, recursive=True)
                         landed_at = None
                         received, nlines, pending, buf = 0, 0, [], b""
@@ -136,10 +128,11 @@ def _fetch(landing: str, timeout_s: int):
                         flush(pending)
                         writer.close()
                         landed_at = dt.datetime.now()
-                        if fs.get_file_info(folder).type != 0:
-                            fs.delete_dir(folder)
-                        fs.move(tmp, folder)
-                        lines_path = folder
+                        if fs.get_file_info(f"{base.rstrip('/')}/lines/{folder}").type != pa.fs.FileType.NotFound:
+                            # An earlier try landed there and stays; the manifest names this one's folder.
+                            folder = f"{folder}-{run}"
+                        fs.move(tmp, f"{base.rstrip('/')}/lines/{folder}")
+                        lines_path = f"{landing.rstrip('/')}/lines/{folder}"
                         status = "ok" if expected is None or expected == received else "size_mismatch"
                 except urllib.error.HTTPError as e:
                     code, status = e.code, ("missing" if e.code == 404 else "error")

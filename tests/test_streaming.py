@@ -3,11 +3,16 @@
 import datetime as dt
 import time
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from cabflow.schemas import GREEN_COLUMNS, YELLOW_COLUMNS
 from cabflow.session import work_dir
 from cabflow.sources.landed import delivery_sizes
 from cabflow.sources.landing import land_lines, land_manifest
-from cabflow.streaming.ingest import file_audit, hourly_pickups, ingested_trips, quarantined_lines, run_ingest_once
+from cabflow.streaming.ingest import (_row_groups, file_audit, hourly_pickups, ingested_trips, quarantined_lines, run_ingest_once,
+                                      start_ingest)
 
 YH = ",".join(n for n, _ in YELLOW_COLUMNS) + "\r"
 GH = ",".join(n for n, _ in GREEN_COLUMNS)
@@ -19,8 +24,8 @@ MANIFEST_DDL = ("delivery_id bigint, service string, source_file string, url str
 YF, GF = "Yellow/yellow_tripdata_2024-01_00000.csv", "Green/green_tripdata_2024-01_00000.csv"
 
 
-def _land(spark, landing, did, service, path, status, lines, short_by=0):
-    t = dt.datetime(2024, 2, 1) + dt.timedelta(hours=did)
+def _land(spark, landing, did, service, path, status, lines, short_by=0, hour=None):
+    t = dt.datetime(2024, 2, 1) + dt.timedelta(hours=hour or did)
     lines_path, received, announced = None, None, None
     if lines is not None:
         df = spark.createDataFrame([(did * 100 + i, path, t, i, x) for i, x in enumerate(lines, 1)], LINES_DDL)
@@ -59,3 +64,32 @@ def test_first_complete_delivery_is_ingested_once_across_restarts(spark):
     assert hourly == {("Yellow", dt.datetime(2024, 1, 7, 23)): 1, ("Green", dt.datetime(2024, 1, 7, 23)): 2}
     avro = spark.read.format("org.apache.spark.sql.avro.AvroFileFormat").load(out + "/avro/Green")
     assert avro.count() == 2
+
+
+def test_the_earliest_of_several_complete_deliveries_wins_while_the_stream_runs(spark):
+    landing, out = work_dir(spark, "test-landing"), work_dir(spark, "test-stream")
+    # Made-up downloads of one path: the manifest that is written last landed first.
+    _land(spark, landing, 1, "Yellow", YF, 200, [YH, ROW, ROW], hour=9)
+    _land(spark, landing, 2, "Yellow", YF, 200, [YH, ROW, BAD, BAD], hour=3)
+    queries = start_ingest(spark, landing, out, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        audit = {r["delivery_id"]: (r["outcome"], r["valid_lines"], r["rejected_lines"]) for r in file_audit(spark, out).collect()}
+        assert audit == {1: ("repeat", 0, 0), 2: ("ingested", 1, 2)}
+        _land(spark, landing, 3, "Green", GF, 200, [GH, ROW + ",1"])
+        for q in queries:
+            q.processAllAvailable()
+        assert {r["service"]: r["trips"] for r in hourly_pickups(spark, out).collect()} == {"Yellow": 1, "Green": 1}
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def test_a_large_delivery_is_read_in_pieces(tmp_path):
+    lines = pa.table({"line_no": range(1, 11), "line": [f"line {n}" for n in range(1, 11)]})
+    pq.write_table(lines, tmp_path / "part-0.parquet", row_group_size=4)
+    delivery = pd.DataFrame({"delivery_id": [1], "source_file": [YF], "lines_path": [str(tmp_path)], "outcome": ["ingested"]})
+    [pieces] = _row_groups(iter([delivery]))
+    assert pieces["row_group"].tolist() == [0, 1, 2]
+    assert set(pieces["header"]) == {"line 1"}
