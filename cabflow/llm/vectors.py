@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,9 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.common import slices
 from cabflow.llm.components import connected_components
 
 SAMPLE = 20_000
+QUERIES = 4_000
+STEP = 0.01
+FEW_LINKS = 50
 CELL_ROWS = 500
 
 
@@ -31,10 +34,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     Each half of the vectors has its own codebook, fitted on at most 20,000 of
     them; the product of both is a grid of cells. Every vector is stored in its
-    nearest cell and sought in the cells that a multi-sequence traversal visits
-    first. The number of cells to visit is the least that finds ``recall`` of the
-    links of sample vectors, which brute force gives. Equal vectors are indexed
-    once. A cell with many vectors is compared in blocks by several tasks, which
+    nearest cell and sought in all cells that are farther by at most a certain
+    distance, however many they are. That distance is the least that finds
+    ``recall`` of the links of 4,000 sample vectors, which are compared with all
+    vectors, and ``recall`` of each one's links on average, so that a large group
+    doesn't decide for the others. Equal vectors are indexed once. A cell with many vectors is compared in blocks by several tasks, which
     return counts and the smallest id reached instead of pairs. Ids are numbers.
     """
     spark = vectors.sparkSession
@@ -43,23 +47,23 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     id_type = rows.schema["id"].dataType.simpleString()
     classes = (rows.where("id is not null and vector is not null").groupBy("vector")
                .agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint())
-    found = classes.orderBy(F.xxhash64(F.lit(seed), "id")).select("vector").limit(SAMPLE).collect()
+    found = classes.orderBy(F.xxhash64(F.lit(seed), "id")).select("id", "vector").limit(SAMPLE).collect()
     if not found:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
     width = int(np.median([len(r["vector"]) for r in found]))
-    sample = _unit(np.array([r["vector"] for r in found if len(r["vector"]) == width]))
+    found = [r for r in found if len(r["vector"]) == width]
+    sample = _unit(np.array([r["vector"] for r in found]))
     usable = classes.where(F.size("vector") == width)
     codes = max(1, round((usable.count() / cell_vectors) ** 0.5))
     halves = tuple(_codebook(half, codes, seed) for half in np.split(sample, [width // 2], axis=1))
-    visits = _cells_to_visit(sample, halves, least_cosine, recall)
+    slack = _search_slack(usable, np.array([r["id"] for r in found[:QUERIES]]), sample[:QUERIES], halves, least_cosine, recall, seed)
     index = spark.sparkContext.broadcast(halves)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            cells = nearest_cells(_unit(values), index.value, visits)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["vector"], pa.array(cells.tolist(), pa.list_(pa.int64()))],
+            cells = nearest_cells(_batch_units(batch), index.value, slack)
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["vector"], pa.array(cells, pa.list_(pa.int64()))],
                                              ["id", "copies", "vector", "cells"])
 
     placed = usable.mapInArrow(assign, f"id {id_type}, copies long, vector array<double>, cells array<long>").checkpoint()
@@ -71,7 +75,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     searches = (placed.select("id", "copies", "vector", F.explode("cells").alias("cell")).join(blocks, "cell")
                 .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                 .select("id", "copies", "vector", F.lit(False).alias("stored"), F.xxhash64("cell", "block").alias("part")))
-    buckets = placed.count() // 2_000 + 1
+    buckets = searches.count() // 50_000 + 1
 
     def verify(bucket: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -112,32 +116,35 @@ def _lowest_reached(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
         left, right = by_row, by_column
 
 
-def nearest_cells(units: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], visits: int) -> np.ndarray:
-    """For each vector, the grid cells nearest to it, nearest first.
+def nearest_cells(units: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], slack: float) -> list[np.ndarray]:
+    """For each vector, the grid cells whose distance exceeds that of the nearest
+    one by at most ``slack``, nearest first.
 
-    Codes of each half are sorted by distance; a queue then yields pairs of them
-    in the order of the summed distance, without looking at the whole grid.
+    A cell's distance is the sum of both halves' squared distances. Only codes
+    that are near enough together with the other half's nearest are combined.
     """
-    size = len(codebooks[0]), len(codebooks[1])
-    visits = min(visits, size[0] * size[1])
-    halves = np.split(units, [codebooks[0].shape[1]], axis=1)
-    distances = [((half ** 2).sum(1)[:, None] - 2 * half @ book.T + (book ** 2).sum(1)) for half, book in zip(halves, codebooks)]
-    orders = [np.argsort(d, axis=1, kind="stable") for d in distances]
-    sorted_ = [np.take_along_axis(d, o, 1) for d, o in zip(distances, orders)]
-    cells = np.empty((len(units), visits), np.int64)
-    for row in range(len(units)):
-        left, right = sorted_[0][row].tolist(), sorted_[1][row].tolist()
-        queue = [(left[0] + right[0], 0, 0)]
-        for k in range(visits):
-            _, i, j = heapq.heappop(queue)
-            cells[row, k] = orders[0][row, i] * size[1] + orders[1][row, j]
-            if j + 1 < size[1]:
-                heapq.heappush(queue, (left[i] + right[j + 1], i, j + 1))
-            if j == 0 and i + 1 < size[0]:
-                heapq.heappush(queue, (left[i + 1] + right[0], i + 1, 0))
+    cells = []
+    for left, right in zip(*code_distances(units, codebooks)):
+        bound = left.min() + right.min() + slack
+        i, j = np.flatnonzero(left + right.min() <= bound), np.flatnonzero(left.min() + right <= bound)
+        sums = left[i][:, None] + right[j]
+        inside = np.flatnonzero(sums <= bound)
+        inside = inside[np.argsort(sums.ravel()[inside], kind="stable")]
+        cells.append(i[inside // len(j)] * len(right) + j[inside % len(j)])
     return cells
 
 
+def code_distances(units: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """Squared distances of each half to its codes. A vector's are the same to the
+    last bit in whatever company it comes."""
+    halves = np.split(units, [codebooks[0].shape[1]], axis=1)
+    return [np.stack([((half - code) ** 2).sum(axis=1) for code in book], axis=1) for half, book in zip(halves, codebooks)]
+
+
+def _batch_units(batch: pa.RecordBatch) -> np.ndarray:
+    return _unit(batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -156,17 +163,41 @@ def _codebook(points: np.ndarray, codes: int, seed: int) -> np.ndarray:
     return centres
 
 
-def _cells_to_visit(sample: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], least_cosine: float, recall: float) -> int:
-    """How many cells a search must visit to meet ``recall`` of the sample's links."""
-    most = min(64, len(codebooks[0]) * len(codebooks[1]))
-    queries = sample[:4_000]
-    cells = nearest_cells(sample, codebooks, most)
-    ranks = []
-    for start in range(0, len(queries), 500):
-        q, e = np.nonzero(queries[start:start + 500] @ sample.T >= least_cosine)
-        q = q + start
-        q, e = q[q != e], e[q != e]
-        hit = cells[q] == cells[e, :1]
-        ranks.append(np.where(hit.any(1), hit.argmax(1) + 1, most))
-    ranks = np.concatenate(ranks)
-    return int(np.quantile(ranks, recall, method="higher")) if len(ranks) else most
+def _search_slack(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray],
+                  least_cosine: float, recall: float, seed: int) -> float:
+    """How much farther than the nearest cell a search must go to meet ``recall``.
+
+    All vectors are compared with the queries; tasks return counts by query and
+    distance, in steps of 0.01. If the queries have few links, queries turned by
+    the widest angle of a link stand in for linked vectors too.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, queries, codebooks, code_distances(queries, codebooks)))
+
+    def steps(query: np.ndarray, units: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        codebooks, (left, right) = shared.value[2:]
+        i, j = (d.argmin(axis=1)[entry] for d in code_distances(units, codebooks))
+        nearest = left.min(axis=1) + right.min(axis=1)
+        return np.ceil((left[query, i] + right[query, j] - nearest[query]) / STEP).astype(np.int64)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries = shared.value[:2]
+        for batch in slices(batches):
+            units = _batch_units(batch)
+            q, e = np.nonzero((queries @ units.T >= least_cosine - 1e-12) & (ids[:, None] != batch["id"].to_numpy()))
+            found = pd.DataFrame({"query": q, "step": steps(q, units, e), "n": 1}).groupby(["query", "step"], as_index=False).sum()
+            yield pa.RecordBatch.from_pandas(found.astype("int64"), preserve_index=False)
+
+    links = (vectors.select("id", "vector").mapInArrow(compare, "query long, step long, n long")
+             .groupBy("query", "step").agg(F.sum("n").alias("n")).toPandas())
+    least = 0
+    if links["n"].sum() < FEW_LINKS:
+        across = np.random.default_rng(seed).normal(size=queries.shape)
+        across -= (across * queries).sum(axis=1, keepdims=True) * queries
+        across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-300)
+        turned = least_cosine * queries + (1 - least_cosine ** 2) ** 0.5 * across
+        least = np.quantile(steps(every := np.arange(len(queries)), turned, every), recall, method="higher")
+    if len(links):
+        links["share"] = links["n"] / links.groupby("query")["n"].transform("sum")
+        met = links.groupby("step")[["n", "share"]].sum().sort_index().cumsum()
+        least = max(least, met.index[(met >= recall * met.iloc[-1] - 1e-9).all(axis=1)][0])
+    return float(least * STEP)

@@ -26,9 +26,24 @@ def test_links_match_brute_force(spark):
 def test_cells_come_in_order_of_distance():
     rng = np.random.default_rng(2)
     books = rng.normal(size=(2, 7, 4))
-    for unit, cells in zip(points := rng.normal(size=(20, 8)), nearest_cells(points, tuple(books), 49)):
+    for unit, cells in zip(points := rng.normal(size=(20, 8)), nearest_cells(points, tuple(books), np.inf)):
         distances = ((books[0] - unit[:4]) ** 2).sum(1)[:, None] + ((books[1] - unit[4:]) ** 2).sum(1)
         assert sorted(cells) == list(range(49)) and np.allclose(distances.ravel()[cells], np.sort(distances.ravel()))
+        within = nearest_cells(unit[None], tuple(books), 5.0)[0]
+        assert list(within) == list(cells[:len(within)]) and len(within) == (distances <= distances.min() + 5).sum()
+
+
+def test_large_group_of_close_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(3)
+    group = rng.normal(size=12) + rng.normal(size=(1500, 12)) * 0.25
+    pairs = np.repeat(rng.normal(size=(100, 12)), 2, axis=0) + rng.normal(size=(200, 12)) * 0.02
+    vectors = np.concatenate([group, pairs])
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    found = by_id(near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cell_vectors=1), "n_links", key="vec_id")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    counts = (unit @ unit.T >= 0.9 - 1e-12).sum(axis=1) - 1
+    links = np.array([found[k][0] for k in range(len(vectors))])
+    assert links.sum() >= 0.97 * counts.sum() and links[1500:].sum() >= 0.95 * counts[1500:].sum()
 
 
 def test_odd_tables(spark):
