@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     distance, however many they are. That distance is the least that finds
     ``recall`` of the links of 4,000 sample vectors, which are compared with all
     vectors, and ``recall`` of each one's links on average, so that a large group
-    doesn't decide for the others. Equal vectors are indexed once. A cell with many vectors is compared in blocks by several tasks, which
+    doesn't decide for the others. A link that only one end's search finds counts
+    for both. Equal vectors are indexed once. A cell with many vectors is compared in blocks by several tasks, which
     return counts and the smallest id reached instead of pairs. Ids are numbers.
     """
     spark = vectors.sparkSession
@@ -71,10 +72,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     blocks = (stored.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("blocks")))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     entries = (stored.join(blocks, "cell")
-               .select("id", "copies", "vector", F.lit(True).alias("stored"), F.xxhash64("cell", block).alias("part")))
-    searches = (placed.select("id", "copies", "vector", F.explode("cells").alias("cell")).join(blocks, "cell")
+               .select("id", "copies", "vector", "cell", F.lit(True).alias("stored"), F.xxhash64("cell", block).alias("part")))
+    searches = (placed.select("id", "copies", "vector", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell")).join(blocks, "cell")
                 .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                .select("id", "copies", "vector", F.lit(False).alias("stored"), F.xxhash64("cell", "block").alias("part")))
+                .select("id", "copies", "vector", F.col("home").alias("cell"), F.lit(False).alias("stored"), F.xxhash64("cell", "block").alias("part")))
     buckets = searches.count() // 50_000 + 1
 
     def verify(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -83,11 +84,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             is_stored = own["stored"].to_numpy()
             ids, copies, units = own["id"].to_numpy(), own["copies"].to_numpy(), _unit(np.stack(own["vector"]))
             entry = np.flatnonzero(is_stored)
+            homes, searched = own["cell"].to_numpy(), searched_cells(units[entry], index.value, slack)
             for query in np.array_split(np.flatnonzero(~is_stored), (~is_stored).sum() // 1000 + 1):
                 near = (units[query] @ units[entry].T >= least_cosine - 1e-12) & (ids[query][:, None] != ids[entry])
+                one_way = near & ~searched(homes[query])
                 first = _lowest_reached(near, ids[query], ids[entry])
                 found.append(pd.DataFrame({"a": np.concatenate([ids[query], ids[entry]]), "b": first,
-                                           "n": np.concatenate([near @ copies[entry], np.zeros(len(entry), np.int64)])}))
+                                           "n": np.concatenate([near @ copies[entry], copies[query] @ one_way])}))
         found = pd.concat(found)
         return found[(found["n"] > 0) | (found["a"] != found["b"])]
 
@@ -134,6 +137,14 @@ def nearest_cells(units: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], s
     return cells
 
 
+def searched_cells(units: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray], slack: float) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells for given cells (rows) which of the vectors (columns) are sought there,
+    just as ``nearest_cells`` does."""
+    left, right = code_distances(units, codebooks)
+    bound = left.min(axis=1) + right.min(axis=1) + slack
+    return lambda cells: (left[:, cells // right.shape[1]] + right[:, cells % right.shape[1]] <= bound[:, None]).T
+
+
 def code_distances(units: np.ndarray, codebooks: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
     """Squared distances of each half to its codes. A vector's are the same to the
     last bit in whatever company it comes."""

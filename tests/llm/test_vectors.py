@@ -51,3 +51,15 @@ def test_odd_tables(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
     found = near_duplicate_vectors(spark.createDataFrame([(None, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0])], schema)).collect()
     assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in found) == [(0, 0, 0), (2, 1, 2), (2, 1, 2)]
+
+
+def test_both_ends_count_a_link(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(400, 12)), 2, axis=0) + rng.normal(size=(800, 12)) * 0.2
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9 - 1e-12
+    alone = [k for k in range(0, 800, 2) if linked[k].sum() == linked[k + 1].sum() == 2 and linked[k, k + 1]]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = by_id(near_duplicate_vectors(rows, recall=0.8, cell_vectors=2), "n_links", "component_id", key="vec_id")
+    assert len(alone) > 100 and all(found[k] == found[k + 1] or found[k][0] == found[k + 1][0] == 0 for k in alone)
+    assert any(found[k][0] for k in alone)
