@@ -18,6 +18,7 @@ QUERIES = 4_000
 STEP = 0.01
 FEW_LINKS = 50
 CELL_ROWS = 500
+SOUGHT_ROWS = 1_000
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -39,12 +40,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     ``recall`` of the links of 4,000 sample vectors, which are compared with all
     vectors, and ``recall`` of each one's links on average, so that a large group
     doesn't decide for the others. A link that only one end's search finds counts
-    for both. Equal vectors are indexed once. A cell with many vectors is compared in blocks by several tasks, which
-    return counts and the smallest id reached instead of pairs. Ids are numbers.
+    for both. Vectors of equal direction are indexed once. Both the vectors stored
+    in a cell and those sought there are cut into blocks, which many tasks compare;
+    these return counts and the smallest id reached instead of pairs. Ids are numbers.
     """
     spark = vectors.sparkSession
     valid = (F.size(vector_col) > 0) & ~F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(vector_col, lambda x: x != 0)
-    rows = vectors.select(F.col(id_col).alias("id"), F.when(valid, F.col(vector_col).cast("array<double>")).alias("vector"))
+    numbers = F.col(vector_col).cast("array<double>")
+    largest = F.array_max(F.transform(numbers, F.abs))
+    scaled = vectors.select(F.col(id_col).alias("id"), F.when(valid, numbers).alias("vector"), F.when(valid, largest).alias("largest"))
+    rows = scaled.select("id", F.transform("vector", lambda x: x / F.col("largest")).alias("vector"))
     id_type = rows.schema["id"].dataType.simpleString()
     classes = (rows.where("id is not null and vector is not null").groupBy("vector")
                .agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint())
@@ -68,15 +73,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                                              ["id", "copies", "vector", "cells"])
 
     placed = usable.mapInArrow(assign, f"id {id_type}, copies long, vector array<double>, cells array<long>").checkpoint()
-    stored = placed.select("id", "copies", "vector", F.col("cells")[0].alias("cell"))
-    blocks = (stored.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("blocks")))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    entries = (stored.join(blocks, "cell")
-               .select("id", "copies", "vector", "cell", F.lit(True).alias("stored"), F.xxhash64("cell", block).alias("part")))
-    searches = (placed.select("id", "copies", "vector", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell")).join(blocks, "cell")
-                .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                .select("id", "copies", "vector", F.col("home").alias("cell"), F.lit(False).alias("stored"), F.xxhash64("cell", "block").alias("part")))
-    buckets = searches.count() // 50_000 + 1
+    parts = comparison_parts(placed)
+    buckets = parts.count() // 50_000 + 1
 
     def verify(bucket: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -85,16 +83,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             ids, copies, units = own["id"].to_numpy(), own["copies"].to_numpy(), _unit(np.stack(own["vector"]))
             entry = np.flatnonzero(is_stored)
             homes, searched = own["cell"].to_numpy(), searched_cells(units[entry], index.value, slack)
-            for query in np.array_split(np.flatnonzero(~is_stored), (~is_stored).sum() // 1000 + 1):
-                near = (units[query] @ units[entry].T >= least_cosine - 1e-12) & (ids[query][:, None] != ids[entry])
-                one_way = near & ~searched(homes[query])
-                first = _lowest_reached(near, ids[query], ids[entry])
-                found.append(pd.DataFrame({"a": np.concatenate([ids[query], ids[entry]]), "b": first,
-                                           "n": np.concatenate([near @ copies[entry], copies[query] @ one_way])}))
+            query = np.flatnonzero(~is_stored)
+            near = (units[query] @ units[entry].T >= least_cosine - 1e-12) & (ids[query][:, None] != ids[entry])
+            one_way = near & ~searched(homes[query])
+            first = _lowest_reached(near, ids[query], ids[entry])
+            found.append(pd.DataFrame({"a": np.concatenate([ids[query], ids[entry]]), "b": first,
+                                       "n": np.concatenate([near @ copies[entry], copies[query] @ one_way])}))
         found = pd.concat(found)
         return found[(found["n"] > 0) | (found["a"] != found["b"])]
 
-    links = (entries.union(searches).groupBy(F.pmod("part", F.lit(buckets)))
+    links = (parts.groupBy(F.pmod("part", F.lit(buckets)))
              .applyInPandas(verify, f"a {id_type}, b {id_type}, n long").checkpoint())
     degrees = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("degree"))
     groups = connected_components(links).toDF("first", "component")
@@ -108,6 +106,23 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"))
 
 
+def comparison_parts(placed: DataFrame) -> DataFrame:
+    """The vectors to compare, by ``part``: about 500 of those stored in a cell and
+    1,000 of those sought there. ``cell`` is each one's nearest."""
+    visits = placed.select(F.posexplode("cells").alias("rank", "cell"))
+    blocks = (visits.groupBy("cell").agg(F.ceil(F.count_if(F.col("rank") == 0) / CELL_ROWS).alias("stores"), F.ceil(F.count("*") / SOUGHT_ROWS).alias("searches"))
+              .where("stores > 0"))
+    rows = placed.select("id", "copies", "vector", F.col("cells")[0].alias("cell"), F.posexplode("cells").alias("rank", "place"))
+    joined = rows.join(blocks.withColumnRenamed("cell", "place"), "place")
+
+    def dealt(stored: bool, own: str, others: str) -> DataFrame:
+        block = [F.pmod(F.xxhash64("id"), F.col(own)), F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1))]
+        found = (joined.where("rank = 0") if stored else joined).select("*", block[0].alias("own"), block[1].alias("other"))
+        return found.select("id", "copies", "vector", "cell", F.lit(stored).alias("stored"),
+                            F.xxhash64("place", *(("own", "other") if stored else ("other", "own"))).alias("part"))
+    return dealt(True, "stores", "searches").union(dealt(False, "searches", "stores"))
+
+
 def _lowest_reached(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest id that each row, then each column, of a link matrix reaches."""
     highest = max(left.max(initial=0), right.max(initial=0))

@@ -1,6 +1,7 @@
 import numpy as np
+from pyspark.sql import functions as F
 
-from cabflow.llm.vectors import near_duplicate_vectors, nearest_cells
+from cabflow.llm.vectors import comparison_parts, near_duplicate_vectors, nearest_cells
 from tests.llm.rows import by_id
 from tests.llm.test_near_dup import groups
 
@@ -63,3 +64,17 @@ def test_both_ends_count_a_link(spark):
     found = by_id(near_duplicate_vectors(rows, recall=0.8, cell_vectors=2), "n_links", "component_id", key="vec_id")
     assert len(alone) > 100 and all(found[k] == found[k + 1] or found[k][0] == found[k + 1][0] == 0 for k in alone)
     assert any(found[k][0] for k in alone)
+
+
+def test_large_cells_are_compared_in_bounded_parts(spark):
+    placed = spark.range(6000).selectExpr("id", "1L as copies", "array(1D, id) as vector", "if(id < 5000, array(3L, 4L), array(4L, 3L, 9L)) as cells")
+    sizes = comparison_parts(placed).groupBy("part").agg({"stored": "count"}).toDF("part", "n").collect()
+    assert len(sizes) == 10 * 6 + 2 * 6 and max(r["n"] for r in sizes) < 2000
+    pairs = comparison_parts(placed).groupBy("part").agg(F.count_if("stored").alias("s"), F.count_if(~F.col("stored")).alias("q"))
+    assert pairs.agg(F.sum(F.col("s") * F.col("q"))).first()[0] == 6000 * 6000
+
+
+def test_multiples_of_a_vector_are_copies(spark):
+    rows = [(k, [k * 1.0, k * -3.0, 0.0 * k]) for k in range(1, 9)] + [(9, [-1.0, 3.0, 0.0])]
+    found = by_id(near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), "n_links", "component_id", key="vec_id")
+    assert found == {k: (7, 1) for k in range(1, 9)} | {9: (0, 9)}
