@@ -41,17 +41,31 @@ def with_results(row: str, df: DataFrame, results: dict[str, Column]) -> DataFra
 
 
 def placed_matches(found: str, gaps: str) -> Column:
-    """The matches of a pattern with their places and the text before and after
-    them, as far as context reaches.
+    """The matches of a pattern with their places.
 
     ``found`` names a column with the matches, ``gaps`` one with the text split at
     them; the gaps' lengths give the places."""
     steps = F.zip_with(F.slice(gaps, 1, F.size(found)), F.col(found), lambda gap, match: F.length(gap) + F.length(match))
     ends = running_total(steps)
-    numbered = F.arrays_zip(F.col(found).alias("found"), ends.alias("end"), F.slice(gaps, 1, F.size(found)).alias("before"), F.slice(gaps, 2, F.size(found)).alias("after"))
+    numbered = F.arrays_zip(F.col(found).alias("found"), ends.alias("end"))
     return F.when(F.size(found) > 0, F.transform(numbered, lambda s: F.struct(
-        s["found"].alias("found"), (s["end"] - F.length(s["found"])).alias("start"), s["end"].alias("end"),
-        F.right(s["before"], F.lit(REACH)).alias("before"), F.left(s["after"], F.lit(REACH)).alias("after"))))
+        s["found"].alias("found"), (s["end"] - F.length(s["found"])).alias("start"), s["end"].alias("end"))))
+
+
+def text_blocks(text: str) -> Column:
+    """The text in blocks of equal length, so that reading near a place doesn't start from the front."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def context(blocks: str, span: Column) -> tuple[Column, Column]:
+    """The text before and after a span, as far as context reaches, other matches
+    included; ``blocks`` names a column with the text's blocks."""
+    def part(start: Column, length: Column) -> Column:
+        block = F.floor(start / BLOCK).cast("int")
+        both = F.concat(*[F.coalesce(F.get(blocks, block + k), F.lit("")) for k in (0, 1)])
+        return F.substr(both, start % BLOCK + 1, length)
+    first = F.greatest(span["start"] - REACH, F.lit(0))
+    return part(first, span["start"] - first), part(span["end"], F.lit(REACH))
 
 
 def running_total(numbers: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import placed_matches, with_results
+from cabflow.llm.common import context, placed_matches, text_blocks, with_results
 
 # Each pattern finds the longest runs from left to right. Possessive repeats keep
 # the time linear and the stack flat on very long runs; the look-behinds skip
@@ -52,6 +52,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", least_score: flo
     rows = rows.withColumns({f"{kind}_gaps": F.when(F.size(f"{kind}_found") > 0, F.split("text", pattern))
                              for kind, (pattern, _) in patterns.items()})
     rows = rows.withColumns({f"{kind}_spans": placed_matches(f"{kind}_found", f"{kind}_gaps") for kind in patterns})
+    rows = rows.withColumn("blocks", F.when(F.greatest(*[F.size(f"{kind}_found") for kind in CONTEXT]) > 0, text_blocks("text")))
     checked = {
         "email": F.col("email_spans"), "ip": F.filter("ip_spans", lambda s: _is_address(s["found"])),
         "card": F.filter("card_spans", lambda s: _passes_luhn(_only_digits(s["found"]))),
@@ -85,7 +86,7 @@ def count_kind(spans: Column, kind: str) -> Column:
 def _score(kind: str, span: Column, start: float) -> Column:
     if kind not in CONTEXT:
         return F.lit(start)
-    near = F.lower(F.concat_ws(" ", span["before"], span["after"]))
+    near = F.lower(F.concat_ws(" ", *context("blocks", span)))
     return (F.lit(start) + F.when(near.rlike(CONTEXT[kind]), 0.4).otherwise(0.0) - F.when(near.rlike(AGAINST), 0.2).otherwise(0.0)).cast("double")
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import placed_matches
+from cabflow.llm.common import context, placed_matches, text_blocks
 
 # Runs that may be a key: 16 characters or more with a digit or a sign between letters.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
@@ -30,8 +30,9 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     40 characters ``before`` and ``after``. Null and empty texts have none."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.col(text_col).alias("text"))
     rows = rows.withColumn("matches", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).where(F.size("matches") > 0)
-    rows = rows.withColumn("gaps", F.split("text", CANDIDATE)).withColumn("placed", F.explode(placed_matches("matches", "gaps")))
-    return rows.select("id", "path", "placed.*")
+    rows = rows.withColumn("gaps", F.split("text", CANDIDATE)).withColumn("placed", placed_matches("matches", "gaps")).withColumn("blocks", text_blocks("text"))
+    before, after = context("blocks", F.col("placed"))
+    return rows.withColumn("placed", F.explode("placed")).select("id", "path", "placed.*", before.alias("before"), after.alias("after"))
 
 
 def with_features(candidates: DataFrame) -> DataFrame:

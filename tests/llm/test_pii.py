@@ -53,3 +53,12 @@ def test_checksums_and_context_settle_the_rest(spark):
     kinds = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found}
     assert kinds == {1: ["iban"], 2: [], 3: ["id_number"], 4: [], 5: ["national_phone"], 6: [], 7: []}
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_context_reaches_past_other_matches(spark):
+    # Made-up numbers.
+    numbers = "SSN 078-05-1120, 219-09-9999"
+    rows = [(1, numbers), (2, "é😀" * 120 + numbers), (3, "call 617 555 0100, 617 555 0101"), (4, "ssn" + " " * 38 + "078-05-1120"), (5, "ssn" + " " * 37 + "078-05-1120"),
+            (6, "078-05-1120" + " " * 37 + "ssn"), (7, "078-05-1120" + " " * 38 + "ssn")]
+    found = by_id(find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")), "spans")
+    assert {k: len(spans) for k, (spans,) in found.items()} == {1: 2, 2: 2, 3: 2, 4: 0, 5: 1, 6: 1, 7: 0}
