@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 LINE = "\r\n"
 RECORD_END = LINE + LINE
 LEAST_SHARED = 1000
+MEMBER_BYTES = 1 << 20
+MOST_MEMBER_BYTES = 8 << 20
 VERSION_LINE = re.compile(rb"WARC/1\.[0-9]\r?\n")
 MEMBER_START = b"\x1f\x8b\x08"
 HEADERS_END = re.compile(rb"\r?\n\r?\n")
@@ -30,6 +33,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write a WARC record for each page, compressed, in archives of about
     ``archive_bytes`` before compression.
 
+    About 1 MB of records make a gzip member of their own, so damage to one leaves
+    the others readable. Archives are gzip files, whatever their names end in.
+
     The payload is the page in UTF-8; null is an empty one. Of pages with equal
     payloads of at least 1,000 bytes, that with the largest id is a response and
     the others revisit it, without a payload of their own; smaller payloads are
@@ -54,10 +60,32 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <page:"), F.col("original"), F.lit(">"))),
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     ]
-    record = F.concat(F.concat_ws(LINE, *lines), F.lit(RECORD_END), block)
-    count, size = rows.agg(F.count("*"), F.sum(F.col("bytes") + 400)).first()
-    (joined.select(record.alias("value")).write.option("maxRecordsPerFile", max(1, count * archive_bytes // max(1, size or 1)))
-     .option("lineSep", RECORD_END).option("compression", "gzip").text(path))
+    record = F.concat(F.concat_ws(LINE, *lines), F.lit(RECORD_END), block, F.lit(RECORD_END))
+    member_bytes = min(MEMBER_BYTES, archive_bytes)
+    members = joined.select(record.cast("binary").alias("record")).mapInArrow(lambda batches: _members(batches, member_bytes), "member binary")
+    # The writer ends each row with a zero byte, which is the last one of every member.
+    (members.select(F.col("member").cast("string").alias("value")).write.option("maxRecordsPerFile", archive_bytes // member_bytes)
+     .option("lineSep", "\0").option("compression", "none").text(path))
+
+
+def _members(batches: Iterator[pa.RecordBatch], member_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Records as gzip members without their last byte. That is the highest of the
+    plain size, so zero: longer records are spread over several members."""
+    def packed(records: list[bytes]) -> pa.RecordBatch:
+        plain = b"".join(records)
+        parts = [gzip.compress(plain[k:k + MOST_MEMBER_BYTES], 6, mtime=0)[:-1] for k in range(0, len(plain), MOST_MEMBER_BYTES)]
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["member"])
+
+    records, size = [], 0
+    for batch in batches:
+        for record in batch["record"]:
+            records.append(record.as_py())
+            size += len(records[-1])
+            if size >= member_bytes:
+                yield packed(records)
+                records, size = [], 0
+    if records:
+        yield packed(records)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -53,3 +53,16 @@ def test_damaged_members_are_left_out():
     assert "damaged compressed data" in found
     whole = gzip.compress(record(b"x" * 100) + record(b"y" * 100))
     assert payloads(whole) == [b"x" * 100, b"y" * 100]
+
+
+def test_damage_to_a_written_archive_costs_one_member(spark, tmp_path):
+    # An archive damaged on purpose.
+    rows = [(k, "u", "".join(hashlib.sha256(f"{k} {n}".encode()).hexdigest() for n in range(1600))) for k in range(60)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "a"))
+    found = 0
+    for file in (tmp_path / "a").glob("part-*"):
+        archive = bytearray(file.read_bytes())
+        assert gzip.decompress(archive).count(b"WARC/1.1") == len(payloads(bytes(archive)))
+        archive[len(archive) // 3] ^= 0xFF
+        found += sum(isinstance(x, bytes) for x in payloads(bytes(archive)))
+    assert 60 > found >= 60 - 12 * len(list((tmp_path / "a").glob("part-*")))
