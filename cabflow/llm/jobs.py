@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.session import work_dir
-from cabflow.llm import line_dedup, mixing, near_dup, packing, pii, quality, vectors, warc
+from cabflow.llm import line_dedup, mixing, near_dup, packing, pii, quality, url_trust, vectors, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,6 +57,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(pii.span_list(base), 256).alias("base_sha256"), pii.span_list(F.col("spans")).alias("spans"))
 
 
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on each web page, by rules and by the links between hosts."""
+    judged = url_trust.judge_urls(table(spark, tables_dir, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web pages written as WARC archives in the shared folder and read back."""
     path = work_dir(spark, "archives")
