@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document, or piece of one, in the training sequences."""
-    return packing.pack_documents(docs, jobs.rank_file())
+    """The token ids of every document, or piece of one, with their place in the training sequences."""
+    return packing.pack_documents(docs, jobs.rank_file(), keep_ids=True)
 
 
 STAGES = [
