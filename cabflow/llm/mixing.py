@@ -19,7 +19,7 @@ SPAN_TYPE = "array<struct<first:long,last:long>>"
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, scale: float = 1.5, most_repeats: int = 2,
-                block_words: int = 256, seed: int = 17) -> DataFrame:
+                block_words: int = 256, seed: int = 17, draw_by: tuple[str, ...] = ()) -> DataFrame:
     """How much of each document a weighted mix of all sources takes.
 
     The mix has ``scale`` times as many words as the documents. Sources, in
@@ -28,7 +28,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     can't take goes to the others by weight. The mix is dealt to sources, then to
     the shards of each source, in blocks of ``block_words`` words by
     Sainte-Laguë's method of highest quotients. In a shard, the blocks that don't
-    make up a whole pass are drawn at random with ``seed``.
+    make up a whole pass are drawn at random with ``seed``, by the values of the
+    columns ``draw_by`` (the id if there are none).
 
     Returns for each row the id and the source under their own names, ``size``
     (words of the text, 0 if null), ``source_size``, ``target`` (words the source
@@ -40,7 +41,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The driver holds one row for each source; shards have about 20,000 documents.
     """
     spark = docs.sparkSession
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                        *[F.xxhash64(F.lit(seed + k), *(draw_by or (id_col,))).alias(name) for k, name in enumerate(("draw", "order"))])
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"]))
     sizes = [r["size"] for r in totals]
@@ -54,7 +56,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         f"goal_source {source_type}, number int, source_size long, target double, blocks long")
 
     numbered = (sized.join(F.broadcast(goals), F.col("source").eqNullSafe(F.col("goal_source"))).drop("goal_source")
-                .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(shards))))
+                .withColumn("shard", F.pmod("draw", F.lit(shards))))
 
     def shard_quotas(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("shard", ignore_index=True)
@@ -67,7 +69,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return _draw_blocks(rows, block_words, most_repeats, seed)
 
     id_type = sized.schema["id"].dataType.simpleString()
-    drawn = (numbered.withColumn("order", F.xxhash64(F.lit(seed + 1), "id")).join(quotas, ["number", "shard"])
+    drawn = (numbered.drop("draw").join(quotas, ["number", "shard"])
              .groupBy("number", "shard").applyInPandas(draw, (
                  f"id {id_type}, source {source_type}, size long, source_size long, target double, taken long, passes int, spans {SPAN_TYPE}")))
     return drawn.withColumnsRenamed({"id": id_col, "source": source_col})

@@ -10,6 +10,17 @@ from cabflow.llm import jobs, line_dedup, mixing, near_dup, packing, quality
 from cabflow.session import work_dir
 
 
+ROW_KEY = "row_key"
+
+
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, since ids may be null or repeat.
+    They are written, so that every reader sees the same keys."""
+    path = f"{work_dir(spark, 'keyed')}/rows"
+    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
     return quality.judge_quality(docs).where("kept").select(*docs.columns)
@@ -22,14 +33,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_dup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, null last."""
+    rows = with_row_keys(spark, docs)
+    groups = near_dup.near_duplicates(rows, id_col=ROW_KEY).select(ROW_KEY, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW_KEY)
+    kept = (groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+            .select(F.col("first").getField(ROW_KEY).alias(ROW_KEY)))
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, or parts of them, as often as the mix of sources takes them."""
-    taken = mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    rows = with_row_keys(spark, docs)
+    taken = mixing.mixed_documents(rows, mixing.mix_sources(rows, id_col=ROW_KEY, draw_by=("doc_id", "text")), id_col=ROW_KEY)
     return taken.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -1,11 +1,12 @@
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.rows import documents
+from tests.llm.rows import SCHEMA, documents, sentence
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 
@@ -14,3 +15,16 @@ RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken
 def test_packed_sequences_hold_their_tokens(spark):
     packed = corpus_pipeline.pack(spark, documents(spark), "").collect()
     assert packed and all(len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in packed)
+
+
+def test_null_and_repeated_ids_pass_the_stages(spark):
+    rng = random.Random(5)
+    texts = [sentence(rng, 300) for _ in range(6)]
+    ids = [None, None, 1, 1, 2, 3]
+    rows = [(k, t, "en", "a", len(t), "x", "y") for k, t in zip(ids, texts)] + [(2, texts[4], "en", "a", len(texts[4]), "x", "y")] * 3
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    words = sum(len(r["text"].split()) for r in mixed)
+    assert abs(words - 1.5 * 300 * len(rows)) <= 256 and {r["doc_id"] for r in mixed} == set(ids)
