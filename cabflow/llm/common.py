@@ -90,20 +90,37 @@ def settled(df: DataFrame, partition_rows: int = 250_000) -> DataFrame:
 
 def likely_wanted(df: DataFrame, key: str, wanted: DataFrame, filter_bits: int = 26) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and a
-    few others, without a shuffle of ``df``.
+    few others, without a shuffle of ``df``."""
+    return df.where(likely_in(F.col(key), wanted, filter_bits))
+
+
+def likely_in(key: Column, wanted: DataFrame, filter_bits: int = 26) -> Column:
+    """Whether the key may be in the one column of ``wanted``; false only if it isn't.
 
     A filter of fixed size (8 MB by default) goes to all tasks. The more keys are
-    wanted, the more other rows pass; a join afterwards makes the result exact.
+    wanted, the more others pass; a join afterwards makes the result exact.
     """
-    place = F.xxhash64(F.col(wanted.columns[0])).bitwiseAND((1 << filter_bits) - 1)
-    words = (wanted.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))).alias("bits")).toPandas())
-    table = np.zeros(1 << filter_bits - 6, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = df.sparkSession.sparkContext.broadcast(table)
+    def place(column: Column) -> Column:
+        return F.xxhash64(column).bitwiseAND((1 << filter_bits) - 1)
+    shared = wanted.sparkSession.sparkContext.broadcast(bit_table(wanted.select(place(F.col(wanted.columns[0]))), filter_bits))
 
     @F.pandas_udf("boolean")
     def passes(places: pd.Series) -> pd.Series:
-        at = places.to_numpy(np.int64)
-        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
-    return df.where(passes(F.xxhash64(key).bitwiseAND((1 << filter_bits) - 1)))
+        return pd.Series(are_set(shared.value, places.to_numpy(np.int64)))
+    return passes(place(key))
+
+
+def bit_table(places: DataFrame, filter_bits: int) -> np.ndarray:
+    """``2**filter_bits`` bits, those at the one column's places set, in words of 64;
+    tasks put the words together."""
+    place = F.col(places.columns[0])
+    words = (places.select(F.shiftright(place, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    table = np.zeros(1 << filter_bits - 6, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table
+
+
+def are_set(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the table's bits at these places are set."""
+    return table[places >> 6] >> (places & 63) & 1 == 1

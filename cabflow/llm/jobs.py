@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.session import work_dir
-from cabflow.llm import line_dedup, mixing, near_dup, packing, pii, quality, url_trust, vectors, warc
+from cabflow.llm import line_dedup, mixing, near_dup, packing, passages, periodic, pii, quality, url_trust, vectors, warc, whitening
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,31 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links and group of near duplicates by cosine."""
     return vectors.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document before and after dropping passages that earlier documents hold."""
+    kept = passages.drop_repeated_passages(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def longest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with checksums of all its runs and of
+    the text without their repeats."""
+    found = periodic.collapse_repeats(docs.select("doc_id", "text"))
+    order = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = F.when(F.size("runs") > 0, F.array_max(order))
+    rows = found.select("doc_id", "text", F.size("runs").cast("long").alias("n_runs"), F.array_join(listed, "").alias("listed"), longest.alias("longest"))
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return rows.select("doc_id", "n_runs", (-F.col("longest.before")).alias("start"), length.alias("length"), period.alias("period"),
+                       F.floor(1000 * length / period).alias("exponent_milli"),
+                       F.sha2("listed", 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """One row for each embedding and component of the whitened coordinates."""
+    white = whitening.whiten_vectors(vectors)
+    rows = white.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("place", "white"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("white").alias("whitened"),
+                       F.get("explained", F.col("place")).alias("explained"), "identity_error")
