@@ -115,9 +115,9 @@ def bit_table(places: DataFrame, filter_bits: int) -> np.ndarray:
     tasks put the words together."""
     place = F.col(places.columns[0])
     words = (places.select(F.shiftright(place, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(1 << filter_bits - 6, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
