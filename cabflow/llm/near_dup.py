@@ -73,10 +73,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return (both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
                 .where(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
 
+    def sketches_of(wanted: DataFrame) -> DataFrame:
+        return likely_wanted(classes.select("id", "n", "sketch"), "id", wanted)
+
     def close(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sizes and sketches allow a link."""
-        return settled(pairs.join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
-                       .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
+        pairs = settled(pairs)
+        own = sketches_of(pairs.select("a").union(pairs.select("b")))
+        return settled(pairs.join(own.toDF("a", "n_a", "sketch_a"), "a").join(own.toDF("b", "n_b", "sketch_b"), "b")
                        .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (_shared_tokens("sketch_a", "sketch_b") >= likely))
                        .select("a", "b"))
 
@@ -104,19 +108,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaves, large, depth = open_.where(~divisible), open_.where(divisible), 1
     while depth < DEEPEST and not large.isEmpty():
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS - trees)) + trees
-        children = (large.join(classes.select("id", "sketch"), "id").withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
+        children = (large.join(sketches_of(large.select("id")).drop("n"), "id").withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
                     .select("id", "component", F.xxhash64("node", place, token(place.cast("int"))).alias("node"), F.col("members").alias("parent")))
         open_, depth = _in_open_nodes(children), depth + 1
         branches = divisible & (2 * F.col("members") * F.col("members") < F.col("parent") * F.col("parent")) & F.lit(depth < DEEPEST)
         leaves, large = leaves.union(open_.where(~branches).drop("parent")), open_.where(branches).drop("parent")
-    members = _blocks(leaves).join(classes.select("id", "n", "sketch"), "id").checkpoint()
+    members = _blocks(leaves).join(sketches_of(leaves.select("id")), "id").checkpoint()
     buckets = F.pmod("node", F.lit(members.count() // BUCKET_ROWS + 1))
     nearest = members.groupBy(buckets).applyInPandas(_nearest(percent, likely), f"a {id_type}, b {id_type}")
     links = settled(confirmed(settled(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())))
     groups = connected_components(groups.toDF("a", "b").union(links))
     members = (members.drop("component").join(groups.toDF("id", "component"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
-    hopeful = settled(members.groupBy(buckets).applyInPandas(_with_close_ones(percent, likely), f"id {id_type}, node long"))
+    hopeful = _different_nodes(settled(members.groupBy(buckets).applyInPandas(_with_close_ones(percent, likely), f"id {id_type}, node long")))
     rest = (members.join(hopeful, ["id", "node"]).join(sets_of(hopeful.select("id").distinct()), "id")
             .groupBy(buckets).applyInPandas(_linked(percent, likely), f"a {id_type}, b {id_type}"))
     groups = connected_components(groups.toDF("a", "b").union(rest)).toDF("first", "component")
@@ -135,6 +139,13 @@ def _in_open_nodes(rows: DataFrame) -> DataFrame:
     return settled(rows.join(nodes, "node").select(*rows.columns, "members"))
 
 
+def _different_nodes(rows: DataFrame) -> DataFrame:
+    """The rows of one node for each set of members: close documents meet in most trees."""
+    marks = [F.bit_xor(F.xxhash64(F.lit(k), "id")).alias(f"mark_{k}") for k in (0, 1)]
+    nodes = rows.groupBy("node").agg(F.count("*").alias("members"), *marks).groupBy("members", "mark_0", "mark_1").agg(F.min("node").alias("node"))
+    return settled(rows.join(nodes.select("node"), "node", "left_semi").select(*rows.columns))
+
+
 def _blocks(leaves: DataFrame) -> DataFrame:
     """The rows with nodes that are still too large cut into blocks: each pair of
     blocks is a node of its own, so no task holds a large node whole."""

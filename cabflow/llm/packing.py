@@ -44,7 +44,7 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
     groups = pieces.count() // GROUP_PIECES + 1
     placed = (pieces.select("key", "length", F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
               .groupBy("group").applyInPandas(lambda rows: _place(rows, capacity), "key long, sequence_id long, offset int"))
-    ids = ["ids"] if keep_ids else []
+    ids = [F.arrow_udf(_unpacked, "array<int>")("ids").alias("ids")] if keep_ids else []
     return (pieces.join(placed, "key")
             .select(F.col("id").alias(id_col), "piece", F.col("start").cast("long"), F.col("length").cast("long"),
                     "ids_crc32", "sequence_id", F.col("offset").cast("long"), *ids))
@@ -52,7 +52,9 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
 
 def cut_documents(docs: DataFrame, rank_file: str, id_col: str, text_col: str, capacity: int,
                   end_token: int, keep_ids: bool) -> DataFrame:
-    """The pieces of every document, with a checksum of their token ids."""
+    """The pieces of every document, with a checksum of their token ids and, if
+    ``keep_ids``, the ids as bytes: two for each if the vocabulary allows, else four,
+    and one in front that says which."""
     with open(rank_file, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -60,6 +62,7 @@ def cut_documents(docs: DataFrame, rank_file: str, id_col: str, text_col: str, c
         import tiktoken
 
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
+        kind = np.dtype("<u2" if max(vocabulary.values(), default=0) < 1 << 16 and end_token < 1 << 16 else "<u4")
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
         for batch in slices(batches):
             out: list[tuple] = []
@@ -69,19 +72,25 @@ def cut_documents(docs: DataFrame, rank_file: str, id_col: str, text_col: str, c
                 start = 0
                 for piece, end in enumerate(ends):
                     part = ids[start:end]
-                    out.append((row, piece, start, end - start, zlib.crc32(part.tobytes()), part if keep_ids else None))
+                    out.append((row, piece, start, end - start, zlib.crc32(part.tobytes()), bytes([kind.itemsize]) + part.astype(kind).tobytes() if keep_ids else None))
                     start = end
             rows, *columns, kept = zip(*out) if out else [()] * 6
             types = [pa.int32(), pa.int32(), pa.int32(), pa.int64()]
             arrays = [batch["id"].take(pa.array(rows, pa.int64())), *map(pa.array, columns, types)]
             names = ["id", "piece", "start", "length", "ids_crc32"]
             if keep_ids:
-                arrays, names = [*arrays, pa.array(kept, pa.list_(pa.int32()))], [*names, "ids"]
+                arrays, names = [*arrays, pa.array(kept, pa.binary())], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {source.schema['id'].dataType.simpleString()}, piece int, start int, length int, ids_crc32 long"
-    return source.mapInArrow(cut, schema + ", ids array<int>" * keep_ids)
+    return source.mapInArrow(cut, schema + ", ids binary" * keep_ids)
+
+
+def _unpacked(ids: pa.Array) -> pa.Array:
+    parts = [np.frombuffer(x, f"<u{x[0]}", offset=1).astype(np.int32) for x in ids.to_pylist()]
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
 
 
 def _place(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
