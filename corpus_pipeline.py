@@ -11,25 +11,39 @@ from cabflow.session import work_dir
 
 
 ROW_KEY = "row_key"
+NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, since ids may be null or repeat.
-    They are written, so that every reader sees the same keys."""
+    """The documents' ids, texts and sources with a key for each row, since ids may be
+    null or repeat, and the whole row in ``document``. They are written, so that every
+    reader sees the same keys."""
     path = f"{work_dir(spark, 'keyed')}/rows"
-    docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
+    whole(docs, "doc_id", "text", "source").withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def whole(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns that a stage needs, and the rest of the row in ``document``, where
+    no result of the stage can replace it."""
+    return docs.select(F.struct("*").dropFields("text").alias("document"), *columns)
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the rows' text and its length."""
+    changed = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long")}
+    return rows.select(*[changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
+
+
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    return quality.judge_quality(docs).where("kept").select(*docs.columns)
+    return restored(quality.judge_quality(whole(docs, "text", "lang")).where("kept"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that an earlier one holds; those left empty go."""
-    shorter = line_dedup.deduplicate_lines(docs).where("n_dropped = 0 or trim(text) != ''")
-    return shorter.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """The documents without lines that an earlier one holds; those left without words go."""
+    shorter = line_dedup.deduplicate_lines(whole(docs, "doc_id", "text"))
+    return restored(shorter.where((F.col("n_dropped") == 0) | F.col("text").rlike(NOT_BLANK)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +53,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW_KEY)
     kept = (groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
             .select(F.col("first").getField(ROW_KEY).alias(ROW_KEY)))
-    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    return restored(rows.join(kept, ROW_KEY, "left_semi"), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, or parts of them, as often as the mix of sources takes them."""
     rows = with_row_keys(spark, docs)
     taken = mixing.mixed_documents(rows, mixing.mix_sources(rows, id_col=ROW_KEY, draw_by=("doc_id", "text")), id_col=ROW_KEY)
-    return taken.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return restored(taken, docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
