@@ -88,18 +88,21 @@ def settled(df: DataFrame, partition_rows: int = 250_000) -> DataFrame:
     return saved.coalesce(saved.count() // partition_rows + 1)
 
 
-def likely_wanted(df: DataFrame, key: str, wanted: DataFrame, filter_bits: int = 26) -> DataFrame:
+def likely_wanted(df: DataFrame, key: str, wanted: DataFrame, most_bits: int = 26) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in the one column of ``wanted``, and a
     few others, without a shuffle of ``df``."""
-    return df.where(likely_in(F.col(key), wanted, filter_bits))
+    return df.where(likely_in(F.col(key), wanted, most_bits))
 
 
-def likely_in(key: Column, wanted: DataFrame, filter_bits: int = 26) -> Column:
+def likely_in(key: Column, wanted: DataFrame, most_bits: int = 26) -> Column:
     """Whether the key may be in the one column of ``wanted``; false only if it isn't.
 
-    A filter of fixed size (8 MB by default) goes to all tasks. The more keys are
-    wanted, the more others pass; a join afterwards makes the result exact.
+    A filter of 16 to 32 bits for each wanted key goes to all tasks, but never more
+    than ``2**most_bits`` (8 MB by default). Beyond that, the more keys are wanted, the
+    more others pass; a join afterwards makes the result exact.
     """
+    filter_bits = min(most_bits, max(10, (16 * wanted.count()).bit_length()))
+
     def place(column: Column) -> Column:
         return F.xxhash64(column).bitwiseAND((1 << filter_bits) - 1)
     shared = wanted.sparkSession.sparkContext.broadcast(bit_table(wanted.select(place(F.col(wanted.columns[0]))), filter_bits))
