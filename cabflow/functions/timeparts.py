@@ -66,8 +66,13 @@ def year_month(ts: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from start to end, by plain wall-clock arithmetic."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    """Microseconds from start to end, by plain wall-clock arithmetic.
+
+    ``timestamp_diff`` would read both in the session's time zone and lose or gain an
+    hour where clocks change. The number is exact within 285 years.
+    """
+    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(18,6)").cast("double")
+    return F.round(seconds * 1_000_000).cast("bigint")
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:

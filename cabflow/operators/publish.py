@@ -88,6 +88,30 @@ def empty_month(rows: DataFrame, out_root: str, service: str, fmt: str, year: in
         write_avro(rows.limit(0).select(*SERVICE_RECORD[service]), path, avro_record_schema(service))
 
 
+def empty_quarantine(typed: DataFrame, out_root: str, months: set[tuple[str, int, int]]) -> None:
+    """Clear the quarantine of months that no longer have a rejected line."""
+    rows = rejected_lines(typed).limit(0).drop("service", *PARTITION_COLUMNS)
+    for service, year, month in sorted(months):
+        write_parquet(rows, f"{out_root.rstrip('/')}/quarantine/service={service}/source_year={year}/source_month={month}")
+
+
+def replace_months(typed: DataFrame, out_root: str, months: set[tuple[str, int, int]], formats=FORMATS) -> dict[tuple[str, int, int], int]:
+    """Publish service months anew from all their typed lines, in every format, and
+    quarantine their rejected lines. What a month no longer has disappears.
+    Returns the valid rows of each month that has any."""
+    keys = ["service", *PARTITION_COLUMNS]
+    counts = {tuple(r)[:3]: (r["valid"], r["rejected"]) for r in
+              typed.groupBy(*keys).agg(F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("rejected")).collect()}
+    rows = {month: valid for month, (valid, _) in counts.items() if valid}
+    publish_rows(valid_trips(typed), out_root, formats, sorted({service for service, _, _ in rows}))
+    write_quarantine(typed, out_root)
+    for month in sorted(months - set(rows)):
+        for fmt in formats:
+            empty_month(valid_trips(typed), out_root, month[0], fmt, *month[1:])
+    empty_quarantine(typed, out_root, {month for month in months if not counts.get(month, (0, 0))[1]})
+    return rows
+
+
 def read_service(spark: SparkSession, out_root: str, fmt: str, service: str) -> DataFrame | None:
     """A published dataset read back with the full trip columns and ``service``
     (null for columns the format or service does not carry); None if absent."""

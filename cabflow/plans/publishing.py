@@ -14,17 +14,20 @@ checkpoint folder when not given) and returns what it reads back from there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.conform import bind_fields, conform, header_layouts
+from cabflow.operators.fingerprint import compare_copies
 from cabflow.operators.publish import (
-    FORMATS, empty_month, publication_rows, publish_rows, published_months, read_published, valid_trips, write_quarantine,
+    FORMATS, empty_month, empty_quarantine, publication_rows, publish_rows, published_months, read_published, valid_trips, write_quarantine,
 )
 from cabflow.plans import landing_sql as S
 from cabflow.schemas import (
-    PARTITION_COLUMNS, SERVICE_COLUMNS, TRIP_COLUMN_NAMES, TRIP_COLUMNS, YELLOW_COLUMNS,
+    PARTITION_COLUMNS, SERVICE_COLUMNS, TRIP_COLUMN_NAMES, YELLOW_COLUMNS,
     struct_type,
 )
 from cabflow.session import bounded_broadcast, dealt, work_dir
@@ -162,27 +165,16 @@ FROM v, (VALUES ('parquet'), ('avro')) f(format) GROUP BY 1, 2, 3, 4
 def reconcile(source: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
     """Multiset differences between source rows and each output, per service.
 
-    Source rows (tagged once per format, projected to that format's columns)
-    and output rows go through one aggregate keyed by every column, counting
-    each side; missing and unexpected rows are the positive differences.
-    Grouping treats null as equal to null.
+    Months are compared by fingerprint, over the columns that the format has; only
+    the rows of months that differ are compared one by one, null equal to null.
     """
-    cols = ["service", *TRIP_COLUMN_NAMES, *PARTITION_COLUMNS]
-    tagged = []
+    parts = []
     for fmt, out in outputs.items():
-        keep = set(cols) if fmt == "parquet" else set(cols) - {"Passenger_count"}
-        proj = [F.col(c) if c in keep else F.lit(None).cast(dict(TRIP_COLUMNS).get(c, "int")).alias(c) for c in cols]
-        tagged.append(source.select(F.lit(fmt).alias("format"), *proj, F.lit(1).alias("s"), F.lit(0).alias("o")))
-        tagged.append(out.select(F.lit(fmt).alias("format"), *proj, F.lit(0).alias("s"), F.lit(1).alias("o")))
-    u = tagged[0]
-    for t in tagged[1:]:
-        u = u.unionByName(t)
-    per_row = u.groupBy("format", *cols).agg(F.sum("s").alias("s"), F.sum("o").alias("o"))
-    return (per_row.groupBy("service", "format")
-            .agg(F.sum("o").alias("rows"),
-                 F.sum(F.greatest(F.col("s") - F.col("o"), F.lit(0))).alias("missing"),
-                 F.sum(F.greatest(F.col("o") - F.col("s"), F.lit(0))).alias("unexpected"))
-            .select("service", "format", *[F.col(c).cast("bigint") for c in ("rows", "missing", "unexpected")]))
+        columns = [c for c in TRIP_COLUMN_NAMES if fmt == "parquet" or c != "Passenger_count"]
+        months = compare_copies(source, out, columns)
+        parts.append(months.groupBy("service", F.lit(fmt).alias("format")).agg(*[
+            F.sum(c).cast("bigint").alias(name) for c, name in (("other_trips", "rows"), ("missing", "missing"), ("unexpected", "unexpected"))]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def verify_published_outputs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -251,6 +243,8 @@ def backfill(spark: SparkSession, root: str, out_root: str, services=SERVICES,
                 for service, year, month in sorted((todo[fmt] & published[fmt]) - filled):
                     empty_month(valid, out_root, service, fmt, year, month)
             write_quarantine(typed, out_root)
+            rejected = {tuple(r) for r in typed.where("not valid").select(*keys).distinct().collect()}
+            empty_quarantine(typed, out_root, set(months) - rejected)
         finally:
             typed.unpersist()
     return loaded

@@ -50,3 +50,12 @@ def test_reports_identical_under_utc(spark, small_root):
         assert sorted(trips_with_time_parts(spark, small_root).collect()) == b
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_durations_ignore_clock_changes(spark):
+    import datetime as dt
+    from cabflow.functions.timeparts import micros_between
+    starts = [dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 11, 3, 0, 30), dt.datetime(1970, 1, 1), dt.datetime(2024, 3, 10, 3)]
+    ends = [dt.datetime(2024, 3, 10, 2, 30, 0, 1), dt.datetime(2024, 11, 3, 2, 30), dt.datetime(2088, 7, 1, 5, 0, 0, 999_999), dt.datetime(2024, 3, 10, 1)]
+    rows = spark.createDataFrame([*zip(starts, ends), (None, ends[0])], "a timestamp_ntz, b timestamp_ntz").select(micros_between("a", "b"))
+    assert [r[0] for r in rows.collect()] == [(b - a) // dt.timedelta(microseconds=1) for a, b in zip(starts, ends)] + [None]
