@@ -120,10 +120,12 @@ def read_service(spark: SparkSession, out_root: str, fmt: str, service: str) ->
         df = read_if_exists(read_parquet, spark, path, service_table_type(service))
     else:
         df = read_if_exists(read_avro, spark, path, avro_record_type(service))
-    if df is None:
-        return None
-    cols = [F.col(n) if n in df.columns else F.lit(None).cast(t).alias(n)
-            for n, t in [(n, k) for n, k in SERVICE_COLUMNS["Green"]]]
+    return None if df is None else as_trips(df, service)
+
+
+def as_trips(df: DataFrame, service: str) -> DataFrame:
+    """A service's stored rows with every trip column; those it doesn't carry are null."""
+    cols = [F.col(n) if n in df.columns else F.lit(None).cast(t).alias(n) for n, t in SERVICE_COLUMNS["Green"]]
     return df.select(F.lit(service).alias("service"), *cols, *PARTITION_COLUMNS)
 
 

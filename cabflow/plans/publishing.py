@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators.conform import bind_fields, conform, header_layouts
-from cabflow.operators.fingerprint import compare_copies
+from cabflow.operators.fingerprint import compare_copies, month_fingerprints
 from cabflow.operators.publish import (
     FORMATS, empty_month, empty_quarantine, publication_rows, publish_rows, published_months, read_published, valid_trips, write_quarantine,
 )
@@ -33,6 +33,7 @@ from cabflow.schemas import (
 from cabflow.session import bounded_broadcast, dealt, work_dir
 from cabflow.sinks.files import read_csv, read_parquet, write_csv, write_parquet
 from cabflow.sources.landed import path_parts, selected_lines, trip_lines
+from cabflow.streaming.ingest import ingested_trips
 
 SERVICES = tuple(SERVICE_COLUMNS)
 BACKFILL_FIRST = (2024, 1)
@@ -177,6 +178,20 @@ def reconcile(source: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def streamed_and_current(spark: SparkSession, root: str, stream_out: str, out_root: str | None = None) -> DataFrame:
+    """Publish the current release and compare the stream's copy of the trips with
+    it, month by month. Each copy keeps its fingerprints beside it."""
+    out = _out(spark, out_root, "current_release")
+    copies = {out: csv_to_parquet(spark, root, out), stream_out: ingested_trips(spark, stream_out)}
+    prints = []
+    for path, trips in copies.items():
+        write_parquet(month_fingerprints(trips).coalesce(1), f"{path}/fingerprints")
+        prints.append(read_parquet(spark, f"{path}/fingerprints"))
+    months = compare_copies(*copies.values(), TRIP_COLUMN_NAMES, *prints)
+    return months.select("service", *PARTITION_COLUMNS, F.col("other_trips").alias("streamed_trips"), "current_trips", "missing", "unexpected",
+                         F.col("other_fingerprint").alias("streamed_fingerprint"), "current_fingerprint")
+
+
 def verify_published_outputs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish both formats, read them back and count rows missing from or unexpected in each."""
     out = _out(spark, out_root, "verify_published_outputs")

@@ -6,11 +6,14 @@ import time
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from cabflow.schemas import GREEN_COLUMNS, YELLOW_COLUMNS
 from cabflow.session import work_dir
 from cabflow.sources.landed import delivery_sizes
 from cabflow.sources.landing import land_lines, land_manifest
+from cabflow.streaming import compact
 from cabflow.streaming.ingest import (_row_groups, file_audit, hourly_pickups, ingested_trips, quarantined_lines, run_ingest_once,
                                       start_ingest)
 
@@ -86,6 +89,39 @@ def test_the_earliest_of_several_complete_deliveries_wins_while_the_stream_runs(
             q.stop()
 
 
+def test_compaction_loses_and_doubles_no_trip(spark, monkeypatch):
+    """Made-up downloads, merged twice with an interrupted run in between."""
+    landing, out = work_dir(spark, "test-landing"), work_dir(spark, "test-compact")
+    for k in range(3):
+        _land(spark, landing, k + 1, "Yellow", YF.replace("00000", f"0000{k}"), 200, [YH, ROW, ROW, BAD])
+        run_ingest_once(spark, landing, out)
+
+    def trips():
+        rows = {fmt: compact.compacted_trips(spark, out, fmt).groupBy("service").count().collect() for fmt in ("parquet", "avro")}
+        assert sorted(rows["parquet"]) == sorted(rows["avro"])
+        return {r["service"]: r["count"] for r in rows["parquet"]}
+
+    def months():
+        return {(r["service"], r["format"]): (r["rows"], r["files_before"], r["files_after"]) for r in compact.compacted_months(spark, out).collect()}
+    assert trips() == {"Yellow": 6}
+    compact.compact(spark, out)
+    held = ingested_trips(spark, out).select(F.input_file_name()).distinct().count()
+    assert months() == {("Yellow", "parquet"): (6, held, 1), ("Yellow", "avro"): (6, held, 1)} and trips() == {"Yellow": 6} and held > 1
+    _land(spark, landing, 4, "Yellow", YF.replace("00000", "00009"), 200, [YH, ROW])
+    _land(spark, landing, 5, "Green", GF, 200, [GH, ROW + ",1"])
+    run_ingest_once(spark, landing, out)
+    before = months()
+    with monkeypatch.context() as broken:
+        broken.setattr(compact, "write_parquet", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            compact.compact(spark, out)
+    assert months() == before and trips() == {"Yellow": 7, "Green": 1}
+    for _ in range(2):
+        compact.compact(spark, out)
+        assert months() == {("Yellow", "parquet"): (7, 2, 1), ("Yellow", "avro"): (7, 2, 1), ("Green", "parquet"): (1, 1, 1), ("Green", "avro"): (1, 1, 1)}
+        assert trips() == {"Yellow": 7, "Green": 1}
+
+
 def test_a_large_delivery_is_read_in_pieces(tmp_path):
     lines = pa.table({"line_no": range(1, 11), "line": [f"line {n}" for n in range(1, 11)]})
     pq.write_table(lines, tmp_path / "part-0.parquet", row_group_size=4)
