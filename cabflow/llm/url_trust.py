@@ -21,14 +21,15 @@ RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str = "url", html_col: str = "html",
-               damping: float = 0.85, steps: int = 20, least_distrust: float = 2.0) -> DataFrame:
+               damping: float = 0.85, least_distrust: float = 2.0) -> DataFrame:
     """Every page with its host, path and verdict.
 
     The longest fitting rule decides (by host and path together). Where none
     fits, the host's standing in the link graph does: trust flows along links from
-    the hosts of allowed pages, distrust flows back along them from the hosts of
-    blocked pages, both as personalised PageRank. A host is blocked if its distrust
-    is more than ``least_distrust`` times its trust.
+    the hosts of allowed pages, distrust flows back along them from hosts that a rule
+    blocks as a whole, both as personalised PageRank. A blocked part of a host says
+    nothing about its other pages. A host is blocked if its distrust is more than
+    ``least_distrust`` times its trust.
 
     Adds ``host`` (with A-Z in lower case), ``path``, ``rule`` (host and path; null
     if none fits), ``trust``, ``distrust`` and ``verdict`` ("allow" or "block");
@@ -40,11 +41,11 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str =
     rows = rows.withColumn("best", _longest_rule(rules))
     edges = host_links(rows)
     seeds = (rows.where("host != '' and best is not null").groupBy("host")
-             .agg(F.count_if(F.col("best.verdict") == "allow").alias("allowed"), F.count_if(F.col("best.verdict") == "block").alias("blocked"))).checkpoint()
+             .agg(F.count_if(F.col("best.verdict") == "allow").alias("allowed"), F.count_if((F.col("best.verdict") == "block") & (F.instr("best.rule", "/") == F.length("best.rule"))).alias("blocked"))).checkpoint()
     both_ways = edges.select(F.lit("trust").alias("kind"), "*").union(edges.select(F.lit("distrust"), "target", "source", "links"))
     weights = seeds.select("host", F.explode(F.array(F.struct(F.lit("trust").alias("kind"), F.col("allowed").alias("weight")),
                                                      F.struct(F.lit("distrust").alias("kind"), F.col("blocked").alias("weight")))).alias("seed"))
-    ranks = link_ranks(both_ways, weights.select("seed.kind", "host", "seed.weight"), damping, steps)
+    ranks = link_ranks(both_ways, weights.select("seed.kind", "host", "seed.weight"), damping)
     standing = (ranks.groupBy(F.col("host").alias("ranked"))
                 .agg(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]))
     judged = rows.drop("html").join(standing, F.col("host") == F.col("ranked"), "left")
@@ -62,26 +63,28 @@ def host_links(rows: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("links")).checkpoint())
 
 
-def link_ranks(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
+def link_ranks(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, precision: float = 1e-9) -> DataFrame:
     """Personalised PageRank of each ``host``, for several graphs at once, told
     apart by ``kind``.
 
     A surfer starts at a seed, drawn by ``weight``, and goes on with the chance
     ``damping`` along a link, drawn by ``links``; else, or where there is none, the
-    walk ends. After ``steps`` the ranks are within ``damping**steps`` of their
-    limit. Hosts that no seed reaches have no row. The lineage is cut every five steps.
+    walk ends. Ranks only grow from step to step; once five steps add less than
+    ``precision`` to all of them together, they have settled. Hosts that no seed
+    reaches have no row. The lineage is cut every five steps.
     """
     shares = (edges.join(edges.groupBy("kind", "source").agg(F.sum("links").alias("all")), ["kind", "source"])
               .select("kind", F.col("source").alias("host"), "target", (F.lit(damping) * F.col("links") / F.col("all")).alias("share"))).checkpoint()
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = (seeds.where("weight > 0").join(F.broadcast(totals), "kind")
              .select("kind", "host", ((1 - damping) * F.col("weight") / F.col("total")).alias("rank"))).checkpoint()
-    ranks = start
-    for step in range(1, steps + 1):
-        passed = ranks.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), F.col("rank") * F.col("share"))
-        ranks = start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % 5 == 0 or step == steps:
-            ranks = ranks.checkpoint()
+    ranks, before, total = start, -1.0, 0.0
+    while total - before >= precision:
+        for _ in range(5):
+            passed = ranks.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), F.col("rank") * F.col("share"))
+            ranks = start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        before, total = total, ranks.agg(F.sum("rank")).first()[0] or 0.0
     return ranks
 
 

@@ -32,10 +32,17 @@ def test_ranks_match_the_matrix_form(spark):
     links = (rng.random((8, 8)) < 0.3) * rng.integers(1, 4, (8, 8))
     edges = [("k", str(a), str(b), int(links[a, b])) for a, b in zip(*np.nonzero(links))]
     seeds = spark.createDataFrame([("k", "0", 1), ("k", "3", 3), ("k", "5", 0)], "kind string, host string, weight long")
-    ranks = link_ranks(spark.createDataFrame(edges, "kind string, source string, target string, links long"), seeds, steps=60)
+    ranks = link_ranks(spark.createDataFrame(edges, "kind string, source string, target string, links long"), seeds)
     start = np.zeros(8)
     start[[0, 3]] = 0.25, 0.75
     moves = links / np.maximum(1, links.sum(1, keepdims=True))
     expected = np.linalg.solve(np.eye(8) - 0.85 * moves.T, 0.15 * start)
     found = {int(r["host"]): r["rank"] for r in ranks.collect()}
-    assert np.allclose([found.get(k, 0) for k in range(8)], expected, atol=1e-4)
+    assert np.allclose([found.get(k, 0) for k in range(8)], expected, atol=1e-8)
+
+
+def test_a_blocked_part_leaves_the_rest_of_its_host_alone(spark):
+    rows = [(1, "https://example.com/de/1", ""), (2, "https://example.com/en/1", ""), (3, "https://a.com/", '<a href="https://example.com/de/1">x</a>'),
+            (4, "https://b.com/", '<a href="https://c.com">x</a>'), (5, "https://c.com/", '<a href="https://d.net/">x</a>'), (6, "https://d.net/", "")]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {1, 4, 5, 6}
