@@ -73,13 +73,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return (both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
                 .where(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b"))
 
-    def sketches_of(wanted: DataFrame) -> DataFrame:
-        return likely_wanted(classes.select("id", "n", "sketch"), "id", wanted)
-
     def close(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sizes and sketches allow a link."""
-        pairs = settled(pairs)
-        own = sketches_of(pairs.select("a").union(pairs.select("b")))
+        own = classes.select("id", "n", "sketch")
         return settled(pairs.join(own.toDF("a", "n_a", "sketch_a"), "a").join(own.toDF("b", "n_b", "sketch_b"), "b")
                        .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (_shared_tokens("sketch_a", "sketch_b") >= likely))
                        .select("a", "b"))
@@ -108,12 +104,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaves, large, depth = open_.where(~divisible), open_.where(divisible), 1
     while depth < DEEPEST and not large.isEmpty():
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(TOKENS - trees)) + trees
-        children = (large.join(sketches_of(large.select("id")).drop("n"), "id").withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
+        children = (large.join(classes.select("id", "sketch"), "id").withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
                     .select("id", "component", F.xxhash64("node", place, token(place.cast("int"))).alias("node"), F.col("members").alias("parent")))
         open_, depth = _in_open_nodes(children), depth + 1
         branches = divisible & (2 * F.col("members") * F.col("members") < F.col("parent") * F.col("parent")) & F.lit(depth < DEEPEST)
         leaves, large = leaves.union(open_.where(~branches).drop("parent")), open_.where(branches).drop("parent")
-    members = _blocks(leaves).join(sketches_of(leaves.select("id")), "id").checkpoint()
+    members = _blocks(_different_nodes(leaves)).join(classes.select("id", "n", "sketch"), "id").checkpoint()
     buckets = F.pmod("node", F.lit(members.count() // BUCKET_ROWS + 1))
     nearest = members.groupBy(buckets).applyInPandas(_nearest(percent, likely), f"a {id_type}, b {id_type}")
     links = settled(confirmed(settled(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())))
