@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         open_, depth = _in_open_nodes(children), depth + 1
         branches = divisible & (2 * F.col("members") * F.col("members") < F.col("parent") * F.col("parent")) & F.lit(depth < DEEPEST)
         leaves, large = leaves.union(open_.where(~branches).drop("parent")), open_.where(branches).drop("parent")
-    members = _blocks(_different_nodes(leaves)).join(classes.select("id", "n", "sketch"), "id").checkpoint()
+    members = _blocks(_different_nodes(leaves).join(classes.select("id", "n", "sketch"), "id")).checkpoint()
     buckets = F.pmod("node", F.lit(members.count() // BUCKET_ROWS + 1))
     nearest = members.groupBy(buckets).applyInPandas(_nearest(percent, likely), f"a {id_type}, b {id_type}")
     links = settled(confirmed(settled(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())))
@@ -148,7 +148,7 @@ def _blocks(leaves: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("members") / NODE_LIMIT).cast("int")
     cut = (leaves.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    return cut.select("id", "component", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
+    return cut.select("id", "component", "n", "sketch", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"))
 
 
 def _nodes(rows: pd.DataFrame, percent: int, likely: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
