@@ -64,13 +64,17 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Web pages written as WARC archives in the shared folder and read back."""
+    """Web pages written as WARC archives in the shared folder and read back.
+
+    A stretch of an archive that can't be read gives a row without a page, whose
+    ``gap`` tells where it lies and what is wrong."""
     path = work_dir(spark, "archives")
     warc.write_archives(table(spark, tables_dir, "pages"), path)
-    records = warc.read_archives(spark, path).where("kind = 'record'")
+    records = warc.read_archives(spark, path)
+    gap = F.when(F.col("kind") == "gap", F.format_string("%s, %d bytes from %d: %s", "path", "length", "offset", "reason"))
     page = F.regexp_extract("record_id", "^page:([0-9]+)$", 1).cast("long")
     return records.select(page.alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
-                          F.regexp_extract("refers_to", "^page:([0-9]+)$", 1).cast("long").alias("refers_to"))
+                          F.regexp_extract("refers_to", "^page:([0-9]+)$", 1).cast("long").alias("refers_to"), gap.alias("gap"))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

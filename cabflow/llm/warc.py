@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -18,14 +19,19 @@ LEAST_SHARED = 1000
 MEMBER_BYTES = 1 << 20
 MOST_MEMBER_BYTES = 8 << 20
 VERSION_LINE = re.compile(rb"WARC/1\.[0-9]\r?\n")
+VERSION_BYTES = 10
 MEMBER_START = b"\x1f\x8b\x08"
-HEADERS_END = re.compile(rb"\r?\n\r?\n")
+EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
+MOST_HEADER_BYTES = 1 << 20
+MOST_BLOCK_BYTES = (1 << 31) - 1
+STEP_BYTES = 1024
+PIECE_BYTES = 1 << 20
 
 RECORD_SCHEMA = ("path string, offset long, length long, kind string, record_type string, uri string, date string, record_id string, "
-                 "refers_to string, payload_digest string, payload_length long, payload binary, reason string")
+                 "refers_to string, payload_digest string, payload_length long, http_headers string, payload binary, reason string")
 RECORD = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("kind", pa.string()),
                     *((n, pa.string()) for n in ("record_type", "uri", "date", "record_id", "refers_to", "payload_digest")),
-                    ("payload_length", pa.int64()), ("payload", pa.binary()), ("reason", pa.string())])
+                    ("payload_length", pa.int64()), ("http_headers", pa.string()), ("payload", pa.binary()), ("reason", pa.string())])
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -95,10 +101,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``kind`` is "record" or, for a quarantined stretch, "gap" with its ``reason``;
     ``offset`` and ``length`` say where either lies in the archive's (unpacked)
     bytes. Archives may be plain or compressed, as one member or many. A record
-    whose length, version or payload digest is wrong goes into a gap, and reading
-    goes on at the next version line, or at the next member if the compressed
-    data are damaged. An empty folder gives no rows. A task reads one archive
-    at a time, which must fit its memory; archives are at most 2 GB.
+    whose length, version or digest is wrong goes into a gap, and reading goes on
+    at the next version line, or at the next member if the compressed data are
+    damaged. An empty folder gives no rows.
+
+    ``payload`` leaves out the HTTP headers of a stored response, which are in
+    ``http_headers``. SHA-1 digests are checked, in hexadecimal or base32, and
+    returned as the former; those of other kinds are returned as they stand. The
+    payload digest of a chunked response isn't checked, as writers disagree on
+    what it covers.
+
+    A task reads one archive at a time, of at most 2 GB. It holds the file as it is
+    stored and unpacks it bit by bit, up to the end of the record being read.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,44 +130,75 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(parse, RECORD_SCHEMA)
 
 
+class Stretch:
+    """Plain bytes up to the next damage, from ``start`` on, read as they are needed.
+
+    ``damage`` is the number of unreadable bytes that follow, once the stretch has
+    ended, or None at the end of the archive.
+    """
+
+    def __init__(self, pieces: Iterator[bytes | int], start: int):
+        self.pieces, self.start = pieces, start
+        self.data, self.ended, self.damage = bytearray(), False, None
+
+    def reaches(self, size: int) -> bool:
+        """Whether the stretch has ``size`` more bytes, which are then in ``data``."""
+        while len(self.data) < size and not self.ended:
+            piece = next(self.pieces, None)
+            if isinstance(piece, bytes):
+                self.data += piece
+            else:
+                self.ended, self.damage = True, piece
+        return len(self.data) >= size
+
+    def grows(self) -> bool:
+        return self.reaches(len(self.data) + 1)
+
+    def drop(self, size: int) -> None:
+        del self.data[:size]
+        self.start += size
+
+
 def salvage(content: bytes) -> Iterator[dict]:
     """Records and gaps of one archive, in order."""
-    offset = 0
-    for data, damage in _unpacked(content):
-        yield from _records(data, offset)
-        offset += len(data)
+    pieces, start, damage = _unpacked(content), 0, 0
+    while damage is not None:
+        stretch = Stretch(pieces, start)
+        yield from _records(stretch)
+        start, damage = stretch.start, stretch.damage
         if damage:
-            yield {"kind": "gap", "offset": offset, "length": damage, "reason": "damaged compressed data"}
+            yield {"kind": "gap", "offset": start, "length": damage, "reason": "damaged compressed data"}
 
 
-def _unpacked(whole: bytes) -> Iterator[tuple[bytes, int]]:
-    """Stretches of plain bytes, each with the number of compressed bytes after it
-    that can't be read. Sound members that follow each other are one stretch."""
+def _unpacked(whole: bytes) -> Iterator[bytes | int]:
+    """The archive's plain bytes in pieces of about 1 MB; between them, as numbers,
+    how many compressed bytes can't be read."""
     if not whole.startswith(MEMBER_START):
-        yield whole, 0
+        yield from (whole[k:k + PIECE_BYTES] for k in range(0, len(whole), PIECE_BYTES))
         return
-    parts, place = [], 0
+    parts, size, place = [], 0, 0
     while place < len(whole):
-        unpacker = zlib.decompressobj(31)
-        got, sound = b"", whole.startswith(MEMBER_START, place)
-        if sound:
-            try:
-                got = unpacker.decompress(memoryview(whole)[place:])
-                sound = unpacker.eof
-            except zlib.error:
-                sound, got = False, _readable(whole, place)
-        if sound:
-            parts.append(got)
-            place = len(whole) - len(unpacker.unused_data)
+        unpacker, at = zlib.decompressobj(31), place
+        try:
+            while not unpacker.eof and at < len(whole):
+                parts.append(unpacker.decompress(whole[at:at + STEP_BYTES]))
+                at, size = at + STEP_BYTES, size + len(parts[-1])
+                if size >= PIECE_BYTES:
+                    yield b"".join(parts)
+                    parts, size = [], 0
+        except zlib.error:
+            pass
+        if unpacker.eof:
+            place = min(at, len(whole)) - len(unpacker.unused_data)
             continue
         after = whole.find(MEMBER_START, place + 1)
         while after > 0 and not _opens(whole, after):
             after = whole.find(MEMBER_START, after + 1)
         end = after if after > 0 else len(whole)
-        yield b"".join([*parts, got]), end - place
-        parts, place = [], end
-    if parts:
-        yield b"".join(parts), 0
+        yield b"".join(parts)
+        yield end - place
+        parts, size, place = [], 0, end
+    yield b"".join(parts)
 
 
 def _opens(whole: bytes, place: int) -> bool:
@@ -164,53 +209,74 @@ def _opens(whole: bytes, place: int) -> bool:
         return False
 
 
-def _readable(whole: bytes, place: int) -> bytes:
-    """What a damaged member gives before the damage."""
-    unpacker, parts = zlib.decompressobj(31), []
-    try:
-        for start in range(place, len(whole), 1024):
-            parts.append(unpacker.decompress(whole[start:start + 1024]))
-    except zlib.error:
-        pass
-    return b"".join(parts)
-
-
-def _records(data: bytes, base: int) -> Iterator[dict]:
-    place = 0
-    while place < len(data):
-        record, end = _record(data, place)
+def _records(stretch: Stretch) -> Iterator[dict]:
+    while stretch.reaches(1):
+        record, size = _record(stretch)
+        start = stretch.start
         if isinstance(record, dict):
-            yield {"kind": "record", "offset": base + place, "length": end - place, **record}
-            place = end
+            yield {"kind": "record", "offset": start, "length": size, **record}
+            stretch.drop(size)
             continue
-        following = VERSION_LINE.search(data, place + 1)
-        end = following.start() if following else len(data)
-        yield {"kind": "gap", "offset": base + place, "length": end - place, "reason": record}
-        place = end
-
-
-def _record(data: bytes, place: int) -> tuple[dict | str, int]:
-    """The record that starts here and its end, or what is wrong with it."""
-    if not VERSION_LINE.match(data, place):
-        return "no version line", place
-    head = HEADERS_END.search(data, place)
-    if not head:
-        return "headers without an end", place
-    fields = {}
-    for line in data[place:head.start()].splitlines()[1:]:
-        name, _, value = line.partition(b":")
-        fields[name.strip().lower().decode("ascii", "replace")] = value.strip().decode("utf-8", "replace")
-    if not fields.get("content-length", "").isdecimal():
-        return "no content length", place
-    end = head.end() + int(fields["content-length"])
-    tail = re.compile(rb"\r?\n\r?\n").match(data, end)
-    if end > len(data) or not tail:
-        return "wrong content length", place
-    payload, kind = data[head.end():end], fields.get("warc-type")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
-    if kind != "revisit" and digest and re.fullmatch("[0-9a-f]{40}", digest) and hashlib.sha1(payload).hexdigest() != digest:
-        return "wrong payload digest", place
-    length = fields.get("payload-length", "")
+        stretch.drop(1)
+        while not (following := VERSION_LINE.search(stretch.data)):
+            stretch.drop(max(0, len(stretch.data) - VERSION_BYTES))
+            if not stretch.grows():
+                break
+        stretch.drop(following.start() if following else len(stretch.data))
+        yield {"kind": "gap", "offset": start, "length": stretch.start - start, "reason": record}
+
+
+def _record(stretch: Stretch) -> tuple[dict | str, int]:
+    """The record that starts here and its length, or what is wrong with it."""
+    data = stretch.data
+    stretch.reaches(VERSION_BYTES)
+    if not VERSION_LINE.match(data):
+        return "no version line", 0
+    while not (head := EMPTY_LINE.search(data, 0, MOST_HEADER_BYTES)):
+        if len(data) >= MOST_HEADER_BYTES or not stretch.grows():
+            return "headers without an end", 0
+    fields = _fields(data[:head.start()])
+    if not re.fullmatch("[0-9]+", fields.get("content-length", "")):
+        return "no content length", 0
+    length = fields["content-length"].lstrip("0") or "0"
+    if len(length) > 10 or int(length) > MOST_BLOCK_BYTES:
+        return "wrong content length", 0
+    end = head.end() + int(length)
+    stretch.reaches(end + 4)
+    tail = EMPTY_LINE.match(data, end) if end <= len(data) else None
+    if not tail:
+        return "wrong content length", 0
+    block, kind = bytes(data[head.end():end]), fields.get("warc-type")
+    payload, http = block, None
+    if kind != "request" and fields.get("content-type", "").lower().startswith("application/http"):
+        split = EMPTY_LINE.search(block)
+        http, payload = (block[:split.start()], block[split.end():]) if split else (block, b"")
+    digest = _plain_digest(fields.get("warc-payload-digest"))
+    chunked = http is not None and "chunked" in _fields(http).get("transfer-encoding", "").lower()
+    if kind != "revisit" and not chunked and _differs(payload, digest):
+        return "wrong payload digest", 0
+    if _differs(block, _plain_digest(fields.get("warc-block-digest"))):
+        return "wrong block digest", 0
+    size = fields.get("payload-length", "")
     return {"record_type": kind, "uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"),
             "record_id": fields.get("warc-record-id", "").strip("<>") or None, "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
-            "payload_digest": digest, "payload_length": int(length) if length.isdecimal() else len(payload), "payload": payload}, tail.end()
+            "payload_digest": digest, "payload_length": int(size) if re.fullmatch("[0-9]{1,18}", size) else len(payload),
+            "http_headers": None if http is None else http.decode("utf-8", "replace"), "payload": payload}, tail.end()
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name, without the first line."""
+    pairs = (line.partition(b":") for line in head.splitlines()[1:])
+    return {name.strip().lower().decode("ascii", "replace"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
+
+
+def _plain_digest(field: str | None) -> str | None:
+    """A SHA-1 digest in lower-case hexadecimal; any other field as it stands."""
+    name, _, value = (field or "").partition(":")
+    if name.lower() != "sha1":
+        return field or None
+    return base64.b32decode(value.upper()).hex() if re.fullmatch("[A-Za-z2-7]{32}", value) else value.lower()
+
+
+def _differs(content: bytes, digest: str | None) -> bool:
+    return bool(digest and re.fullmatch("[0-9a-f]{40}", digest)) and hashlib.sha1(content).hexdigest() != digest

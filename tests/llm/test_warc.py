@@ -1,5 +1,7 @@
+import base64
 import gzip
 import hashlib
+import tracemalloc
 
 from cabflow.llm.warc import read_archives, salvage, write_archives
 
@@ -66,3 +68,40 @@ def test_damage_to_a_written_archive_costs_one_member(spark, tmp_path):
         archive[len(archive) // 3] ^= 0xFF
         found += sum(isinstance(x, bytes) for x in payloads(bytes(archive)))
     assert 60 > found >= 60 - 12 * len(list((tmp_path / "a").glob("part-*")))
+
+
+def test_archives_of_other_writers_are_read():
+    # A made-up crawled page, stored with its HTTP headers.
+    body, http = "<p>café</p>\r\n\r\n".encode(), b"HTTP/1.1 200 OK\r\nContent-Type: text/html"
+
+    def crawled(digest_of: bytes, http: bytes = http) -> bytes:
+        block = http + b"\r\n\r\n" + body
+        digest = base64.b32encode(hashlib.sha1(digest_of).digest()).decode()
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(block)}"
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    [page] = salvage(crawled(body))
+    assert (page["payload"], page["http_headers"], page["payload_length"]) == (body, http.decode(), len(body))
+    assert page["payload_digest"] == hashlib.sha1(body).hexdigest()
+    assert payloads(crawled(b"other") + crawled(body)) == ["wrong payload digest", body]
+    assert payloads(crawled(b"other", http + b"\r\nTransfer-Encoding: chunked")) == [body]
+
+
+def test_records_may_cross_pieces_and_members():
+    # Archives damaged on purpose.
+    large = record(bytes(range(256)) * 12_000)
+    plain = b"".join([record(b"a"), large, b"x" * 2_500_000, record(b"b"), large[:-9], record(b"c")])
+    cut = [plain[k:k + 700_001] for k in range(0, len(plain), 700_001)]
+    expected = [b"a", bytes(range(256)) * 12_000, "no version line", b"b", "wrong content length", b"c"]
+    assert payloads(plain) == payloads(b"".join(map(gzip.compress, cut))) == expected
+    found = list(salvage(plain))
+    assert [r["offset"] for r in found][1:] == [r["offset"] + r["length"] for r in found][:-1] and sum(r["length"] for r in found) == len(plain)
+
+
+def test_an_archive_is_unpacked_bit_by_bit():
+    archive = b"".join(gzip.compress(record(bytes([k % 251]) * 20_000)) for k in range(3_000))
+    tracemalloc.start()
+    assert sum(r["kind"] == "record" for r in salvage(archive)) == 3_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 << 20
