@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ STEP = 0.01
 FEW_LINKS = 50
 CELL_ROWS = 500
 SOUGHT_ROWS = 1_000
+CELL_BITS = 35
+# What rounding to double precision leaves open in a cosine.
+ROUNDING = 4e-16
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -30,11 +35,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     linked directly), ``component_id`` (the smallest id reachable by links, its own
     included) and ``kept`` (whether that is its own). Vectors that are null, empty,
     zero or hold null or non-finite components link with nothing, nor do rows with
-    a null id, whose component is null. Vectors of another length than most are
-    compared with nothing. Repeated rows are vectors of their own.
+    a null id, whose component is null. Vectors of different lengths aren't linked.
+    Repeated rows are vectors of their own.
 
-    Each half of the vectors has its own codebook, fitted on at most 20,000 of
-    them; the product of both is a grid of cells. Every vector is stored in its
+    The vectors of each length have an index of their own; where they are few, it
+    is one cell, in which all are compared. Each half of the vectors has its own
+    codebook, fitted on at most 20,000 of them; the product of both is a grid of
+    cells. Every vector is stored in its
     nearest cell and sought in all cells that are farther by at most a certain
     distance, however many they are. That distance is the least that finds
     ``recall`` of the links of 4,000 sample vectors, which are compared with all
@@ -53,26 +60,27 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     id_type = rows.schema["id"].dataType.simpleString()
     classes = (rows.where("id is not null and vector is not null").groupBy("vector")
                .agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint())
-    found = classes.orderBy(F.xxhash64(F.lit(seed), "id")).select("id", "vector").limit(SAMPLE).collect()
-    if not found:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    width = int(np.median([len(r["vector"]) for r in found]))
-    found = [r for r in found if len(r["vector"]) == width]
-    sample = _unit(np.array([r["vector"] for r in found]))
-    usable = classes.where(F.size("vector") == width)
-    codes = max(1, round((usable.count() / cell_vectors) ** 0.5))
-    halves = tuple(_codebook(half, codes, seed) for half in np.split(sample, [width // 2], axis=1))
-    slack = _search_slack(usable, np.array([r["id"] for r in found[:QUERIES]]), sample[:QUERIES], halves, least_cosine, recall, seed)
-    index = spark.sparkContext.broadcast(halves)
+    grids = {}
+    common = classes.groupBy(F.size("vector").alias("width")).count().where(F.col("count") >= 2.25 * cell_vectors)
+    for width, count in common.collect():
+        usable, order = classes.where(F.size("vector") == width), F.xxhash64(F.lit(seed), "id")
+        drawn = usable.where(F.pmod(order, F.lit(1 << 30)) <= 2 * SAMPLE / count * (1 << 30)).orderBy(order)
+        [found] = drawn.select("id", "vector").limit(SAMPLE).toArrow().combine_chunks().to_batches()
+        sample, ids = _batch_units(found), found["id"].to_numpy(zero_copy_only=False)
+        halves = tuple(_codebook(half, round((count / cell_vectors) ** 0.5), seed) for half in np.split(sample, [width // 2], axis=1))
+        grids[width] = halves, _search_slack(usable, ids[:QUERIES], sample[:QUERIES], halves, least_cosine, recall, seed)
+    index = spark.sparkContext.broadcast(grids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = nearest_cells(_batch_units(batch), index.value, slack)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["vector"], pa.array(cells, pa.list_(pa.int64()))],
-                                             ["id", "copies", "vector", "cells"])
-
-    placed = usable.mapInArrow(assign, f"id {id_type}, copies long, vector array<double>, cells array<long>").checkpoint()
+            widths = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
+            for width in np.unique(widths).tolist():
+                own = batch.filter(pa.array(widths == width))
+                cells = [(width << CELL_BITS) + found for found in nearest_cells(_batch_units(own), *_grid(index.value, width))]
+                yield pa.RecordBatch.from_arrays([own["id"], own["copies"], own["vector"], pa.array(cells, pa.list_(pa.int64()))],
+                                                 ["id", "copies", "vector", "cells"])
+
+    placed = classes.select("id", "copies", "vector").mapInArrow(assign, f"id {id_type}, copies long, vector array<double>, cells array<long>").checkpoint()
     parts = comparison_parts(placed)
     buckets = parts.count() // 50_000 + 1
 
@@ -82,9 +90,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             is_stored = own["stored"].to_numpy()
             ids, copies, units = own["id"].to_numpy(), own["copies"].to_numpy(), _unit(np.stack(own["vector"]))
             entry = np.flatnonzero(is_stored)
-            homes, searched = own["cell"].to_numpy(), searched_cells(units[entry], index.value, slack)
+            homes = own["cell"].to_numpy() % (1 << CELL_BITS)
+            searched = searched_cells(units[entry], *_grid(index.value, units.shape[1]))
             query = np.flatnonzero(~is_stored)
-            near = (units[query] @ units[entry].T >= least_cosine - 1e-12) & (ids[query][:, None] != ids[entry])
+            near = linked(units[query], units[entry], least_cosine) & (ids[query][:, None] != ids[entry])
             one_way = near & ~searched(homes[query])
             first = _lowest_reached(near, ids[query], ids[entry])
             found.append(pd.DataFrame({"a": np.concatenate([ids[query], ids[entry]]), "b": first,
@@ -123,6 +132,21 @@ def comparison_parts(placed: DataFrame) -> DataFrame:
     return dealt(True, "stores", "searches").union(dealt(False, "searches", "stores"))
 
 
+def linked(left: np.ndarray, right: np.ndarray, least_cosine: float) -> np.ndarray:
+    """Which unit vectors of the left (rows) and right (columns) have at least this
+    cosine. Close cases are added up again without rounding between the terms."""
+    cosines = left @ right.T
+    near = cosines >= least_cosine
+    for i, j in zip(*np.nonzero(np.abs(cosines - least_cosine) < 1e-12)):
+        near[i, j] = math.fsum(left[i] * right[j]) >= least_cosine - ROUNDING
+    return near
+
+
+def _grid(grids: dict, width: int) -> tuple[tuple[np.ndarray, np.ndarray], float]:
+    """Codebooks and search distance for vectors of a length; one cell if they are few."""
+    return grids.get(width) or ((np.zeros((1, width // 2)), np.zeros((1, width - width // 2))), 0.0)
+
+
 def _lowest_reached(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest id that each row, then each column, of a link matrix reaches."""
     highest = max(left.max(initial=0), right.max(initial=0))
@@ -209,7 +233,7 @@ def _search_slack(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, code
         ids, queries = shared.value[:2]
         for batch in slices(batches):
             units = _batch_units(batch)
-            q, e = np.nonzero((queries @ units.T >= least_cosine - 1e-12) & (ids[:, None] != batch["id"].to_numpy()))
+            q, e = np.nonzero((queries @ units.T >= least_cosine) & (ids[:, None] != batch["id"].to_numpy()))
             found = pd.DataFrame({"query": q, "step": steps(q, units, e), "n": 1}).groupby(["query", "step"], as_index=False).sum()
             yield pa.RecordBatch.from_pandas(found.astype("int64"), preserve_index=False)
 

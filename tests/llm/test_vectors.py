@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from cabflow.llm.vectors import comparison_parts, near_duplicate_vectors, nearest_cells
+from cabflow.llm.vectors import comparison_parts, linked, near_duplicate_vectors, nearest_cells
 from tests.llm.rows import by_id
 from tests.llm.test_near_dup import groups
 
@@ -78,3 +78,27 @@ def test_multiples_of_a_vector_are_copies(spark):
     rows = [(k, [k * 1.0, k * -3.0, 0.0 * k]) for k in range(1, 9)] + [(9, [-1.0, 3.0, 0.0])]
     found = by_id(near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), "n_links", "component_id", key="vec_id")
     assert found == {k: (7, 1) for k in range(1, 9)} | {9: (0, 9)}
+
+
+def test_each_length_is_compared_with_itself(spark):
+    rng = np.random.default_rng(5)
+    vectors = []
+    for width, count in ((8, 400), (5, 300), (3, 40), (1, 3)):
+        centres = rng.normal(size=(count // 2, width))
+        vectors += [*centres, *(centres + rng.normal(size=centres.shape) * 0.1)]
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    found = by_id(near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.999, cell_vectors=50), "n_links", key="vec_id")
+    units = [v / np.linalg.norm(v) for v in vectors]
+    counts = [sum(len(u) == len(v) and u @ v >= 0.9 for v in units) - 1 for u in units]
+    few = [k for k, v in enumerate(vectors) if len(v) < 5]
+    assert [found[k][0] for k in few] == [counts[k] for k in few]
+    for width in (8, 5):
+        own = [k for k, v in enumerate(vectors) if len(v) == width]
+        assert sum(counts[k] for k in own) >= sum(found[k][0] for k in own) >= 0.97 * sum(counts[k] for k in own) > 0
+
+
+def test_the_least_cosine_itself_links_and_less_does_not():
+    def units(*rows):
+        return np.array(rows, float) / np.linalg.norm(np.array(rows, float), axis=1, keepdims=True)
+    turned = [[0.9 + d, (1 - (0.9 + d) ** 2) ** 0.5, 0, 0] for d in (1e-13, -1e-13, -1e-14, 1e-3, -1e-3)]
+    assert linked(units([1, 0, 0, 0]), units([9, 3, 3, 1], *turned), 0.9).tolist() == [[True, True, False, False, True, False]]
