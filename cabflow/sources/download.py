@@ -30,8 +30,9 @@ from cabflow.schemas import SERVICE_COLUMNS
 DEFAULT_TIMEOUT_S = 1000
 READ_CHUNK = 1 << 20
 LINE_BATCH = 65_536
-# Line ids are unique across downloads: delivery id times this, plus the line number.
-LINE_ID_STRIDE = 1_000_000_000
+# Line ids are unique across downloads: delivery id times this, plus the line number,
+# which is a 32-bit integer and so never reaches the next download's ids.
+LINE_ID_STRIDE = 1 << 31
 
 STATUS_TYPE = T.StructType([
     T.StructField("delivery_id", T.LongType()),
