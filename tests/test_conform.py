@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cabflow.operators.conform import conform, header_layouts
-from cabflow.schemas import YELLOW_COLUMNS
+from cabflow.schemas import TRIP_COLUMNS, YELLOW_COLUMNS
 
 YELLOW_HEADER = ",".join(n for n, _ in YELLOW_COLUMNS)
 GOOD = "1,2024-01-07 23:18:13,2024-01-07 23:20:38,1,0.32,107,138,1,1,5.10,1.00,0.50,1.00,1.07,0.00,8.67"
@@ -137,3 +137,15 @@ def test_enforce_required_modes(spark):
         strict.count()
     clean = typed.filter("valid")
     assert enforce_required(clean, on_error="fail")[0].count() == 2
+
+
+def test_a_filter_on_valid_lines_does_not_parse_them_again(spark, capsys):
+    lines = _lines(spark, [YELLOW_HEADER, GOOD])
+    setting = "spark.sql.debug.maxToStringFields"
+    spark.conf.set(setting, 1000)
+    try:
+        conform(lines, header_layouts(lines)).filter("valid").explain()
+    finally:
+        spark.conf.unset(setting)
+    plan = capsys.readouterr().out
+    assert 0 < plan.count("RLIKE") <= len(TRIP_COLUMNS)
