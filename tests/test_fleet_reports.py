@@ -43,7 +43,7 @@ def test_demand_matches_reference_sql(spark, small_root, odd_root, tmp_path):
         con.execute(f"CREATE TABLE expected AS {fleet_reports.ZONE_DEMAND_SQL}")
         con.execute(f"CREATE VIEW found AS SELECT * FROM '{tmp_path}/{k}/parquet/*.parquet'")
         assert spark_types(found) == duck_types(con.sql("FROM expected"))
-        assert con.sql("SELECT count(*) FROM expected").fetchone()[0] > 4_368
+        assert con.sql("SELECT count(*) FROM expected").fetchall()[0][0] > 4_368
         assert not con.sql("(FROM expected EXCEPT ALL FROM found) UNION ALL (FROM found EXCEPT ALL FROM expected)").fetchall()
         avro = spark.read.format(AVRO_FORMAT).load(f"{tmp_path}/{k}/avro")
         assert avro.dtypes == found.dtypes and avro.agg({"pickups": "sum"}).first() == found.agg({"pickups": "sum"}).first()
