@@ -21,6 +21,7 @@ from cabflow.llm.words import SCATTER, Words, in_parts, runs_of, scattered, spli
 
 ROWS = 500
 SPANS = "array<struct<first:int,last:int>>"
+CODE = np.dtype([("high", np.int64), ("low", np.int32)])
 SHORTER = "struct<text:string,n_words:long,n_removed:long>"
 TAG_BITS = 31
 
@@ -43,9 +44,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Shared anchors are marked in a filter of ``2**filter_bits`` bits (16 MB by
     default), whatever the input's size; it only saves work. Tasks decide repeats among
-    their own documents and shuffle each different stretch once, so a passage that
-    very many documents hold weighs no more than one row for each batch. Stretches are
-    compared by 95-bit hashes.
+    their own documents and shuffle each different stretch once, those around one anchor
+    in one row, so a passage that very many documents hold weighs no more than its rows
+    for each batch. Stretches are compared by 95-bit hashes.
     """
     spark = docs.sparkSession
     window = 1 << max(0, (2 * least_words // 3).bit_length() - 1)
@@ -72,8 +73,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         for batch in slices(batches, ROWS):
             yield from _extended(batch, marks.value, filter_bits, least_words, window)
 
-    found = source.withColumn("deal", F.xxhash64("id", "tag")).mapInArrow(extend, f"high long, low int, id {id_type}, first long, last int")
-    repeated = (found.repartition("high").sortWithinPartitions("high", "low", "id")
+    found = source.withColumn("deal", F.xxhash64("id", "tag")).mapInArrow(extend, f"anchor long, id {id_type}, first long, last int, codes binary")
+    repeated = (found.repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(lambda batches: _later_holders(batches, least_words), f"id {id_type}, first long, last int"))
     place = F.struct(F.col("first").bitwiseAND(0xFFFFFFFF).cast("int").alias("first"), "last")
     passages = (repeated.groupBy("id", F.shiftright("first", 32).alias("tag")).agg(F.collect_list(place).alias("passages"))
@@ -107,53 +108,94 @@ def _anchors(words: Words, least_words: int, window: int) -> tuple[np.ndarray, n
     return smallest[start], owner[start], start, codes
 
 
+def _held_before(high: np.ndarray, low: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which stretches also stand in a document of a smaller rank."""
+    order = np.lexsort((rank, low, high))
+    new = _changes(high[order], low[order])
+    rank = rank[order]
+    held = np.zeros(len(order), bool)
+    held[order] = rank > rank[new][np.cumsum(new) - 1]
+    return held
+
+
+def _ends(new: np.ndarray) -> np.ndarray:
+    """The last row of each group, for the mask of their first rows."""
+    return np.append(new[1:], True)[:len(new)]
+
+
 def _extended(batch: pa.RecordBatch, marks: np.ndarray, filter_bits: int, least_words: int, window: int) -> Iterator[pa.RecordBatch]:
     """The stretches around shared anchors. Those of the batch's first holder are to
-    be confirmed, so their ``last`` is null; those of later ones are put together to
-    passages, which are dealt by ``deal``. ``first`` has the text's tag above the place."""
+    be confirmed: a row has the ``codes`` of neighbours with one anchor, and no ``last``.
+    Those of later ones are put together to passages, which are dealt by ``deal``.
+    ``first`` has the text's tag above the place."""
     words = split_words(batch["text"])
     anchors, owner, start, codes = _anchors(words, least_words, window)
     seeds = np.flatnonzero(are_set(marks, (anchors & np.uint64((1 << filter_bits) - 1)).astype(np.int64)))
-    owner, start = owner[seeds], start[seeds]
-    high = runs_of(codes, least_words)[start].view(np.int64)
-    low = (runs_of(scattered(codes + SCATTER), least_words)[start] >> np.uint64(33)).astype(np.int32)
+    anchors, owner, start = anchors[seeds].view(np.int64), owner[seeds], start[seeds]
+    stretches = np.empty(len(seeds), CODE)
+    stretches["high"] = runs_of(codes, least_words)[start].view(np.int64)
+    stretches["low"] = (runs_of(scattered(codes + SCATTER), least_words)[start] >> np.uint64(33)).astype(np.int32)
     rank = pc.rank(batch["id"], "ascending", tiebreaker="dense").to_numpy()[owner]
-    order = np.lexsort((rank, low, high))
-    new = _changes(high[order], low[order])
-    later = np.zeros(len(order), bool)
-    later[order] = rank[order] > rank[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    later = _held_before(stretches["high"], stretches["low"], rank)
     tagged = (batch["tag"].to_numpy()[owner] << 32) + start - words.bounds[owner]
 
-    def rows(chosen: np.ndarray, high: np.ndarray, low: np.ndarray, last: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(high), pa.array(low), batch["id"].take(pa.array(owner[chosen])), pa.array(tagged[chosen]), last],
-                                          ["high", "low", "id", "first", "last"])
+    def rows(chosen: np.ndarray, anchor: np.ndarray, last: pa.Array, codes: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(anchor), batch["id"].take(pa.array(owner[chosen])), pa.array(tagged[chosen]), last, codes],
+                                          ["anchor", "id", "first", "last", "codes"])
     open_ = np.flatnonzero(~later)
-    yield rows(open_, high[open_], low[open_], pa.nulls(len(open_), pa.int32()))
+    first = np.flatnonzero(_changes(anchors[open_], owner[open_], start[open_] - np.arange(len(open_))))
+    bounds = (np.append(first, len(open_)) * CODE.itemsize).astype(np.int32)
+    around = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(stretches[open_].tobytes())])
+    yield rows(open_[first], anchors[open_[first]], pa.nulls(len(first), pa.int32()), around)
     own = np.flatnonzero(later)
-    new = np.append(True, (np.diff(start[own]) != 1) | (np.diff(owner[own]) != 0))[:len(own)]
-    first, last = own[new], own[np.append(new[1:], True)[:len(own)]]
+    new = _changes(owner[own], start[own] - np.arange(len(own)))
+    first, last = own[new], own[_ends(new)]
     deal = scattered(batch["deal"].to_numpy()[owner[first]].astype(np.uint64) + start[first].astype(np.uint64)).view(np.int64)
     until = start[last] - words.bounds[owner[last]] + least_words
-    yield rows(first, deal, np.zeros(len(first), np.int32), pa.array(until.astype(np.int32)))
+    yield rows(first, deal, pa.array(until.astype(np.int32)), pa.nulls(len(first), pa.binary()))
 
 
 def _later_holders(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """The stretches that an earlier document holds, and the decided passages. Rows
-    come in order of stretch and id, so the first of each is all there is to keep."""
-    holder = None
+    """The passages that an earlier document holds, and the decided ones. Rows come in
+    order of their anchors; those of the last one wait until the next begins."""
+    waiting = []
     for batch in batches:
         decided = pc.is_valid(batch["last"])
         yield batch.filter(decided).select(["id", "first", "last"])
-        rows = pa.Table.from_batches([*([holder] if holder else []), batch.filter(pc.invert(decided))]).combine_chunks()
-        if not len(rows):
+        rows = batch.filter(pc.invert(decided))
+        if not rows.num_rows:
             continue
-        new = _changes(rows["high"].to_numpy(), rows["low"].to_numpy())
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        later = pc.not_equal(rows["id"], rows["id"].take(pa.array(first))).combine_chunks()
-        found = rows.filter(later)
-        last = pc.add(pc.bit_wise_and(found["first"], pa.scalar(0xFFFFFFFF, pa.int64())), least_words).cast(pa.int32())
-        yield from found.set_column(4, "last", last).select(["id", "first", "last"]).to_batches()
-        holder = rows.slice(int(first[-1]), 1).to_batches()[0]
+        anchors = rows["anchor"].to_numpy()
+        begin = int(np.searchsorted(anchors, anchors[-1]))
+        if begin or (waiting and waiting[-1]["anchor"][0].as_py() != anchors[0]):
+            yield _confirmed([*waiting, rows.slice(0, begin)], least_words)
+            waiting = []
+        waiting.append(rows.slice(begin))
+    if waiting:
+        yield _confirmed(waiting, least_words)
+
+
+def _codes(column: pa.BinaryArray) -> np.ndarray:
+    """The stretches of all rows, one after the other."""
+    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]].view(CODE) if len(column) else np.zeros(0, CODE)
+
+
+def _confirmed(batches: list[pa.RecordBatch], least_words: int) -> pa.RecordBatch:
+    """The passages of rows with all stretches around some anchors that an earlier document holds."""
+    stretches = np.concatenate([_codes(batch["codes"]) for batch in batches])
+    lengths = np.concatenate([pc.binary_length(batch["codes"]).to_numpy() for batch in batches])
+    row = np.repeat(np.arange(len(lengths)), lengths // CODE.itemsize)
+    ids = pa.concat_arrays([batch["id"] for batch in batches])
+    rank = pc.rank(ids, "ascending", tiebreaker="dense").to_numpy()
+    place = np.arange(len(row)) - np.flatnonzero(_changes(row))[row]
+    held = np.flatnonzero(_held_before(stretches["high"], stretches["low"], rank[row]))
+    new = _changes(row[held], held - np.arange(len(held)))
+    first, last = held[new], held[_ends(new)]
+    tagged = np.concatenate([batch["first"].to_numpy() for batch in batches])
+    until = (tagged[row[last]] + place[last] & 0xFFFFFFFF) + least_words
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(row[first])), pa.array(tagged[row[first]] + place[first]), pa.array(until.astype(np.int32))],
+                                      ["id", "first", "last"])
 
 
 def _maximal(passages: pa.Array) -> pa.Array:

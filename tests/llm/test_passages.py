@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from cabflow.llm.passages import drop_repeated_passages
+from cabflow.llm.passages import _extended, _later_holders, drop_repeated_passages
 from tests.llm.rows import SCHEMA, by_id, documents
 
 
@@ -56,3 +58,15 @@ def test_odd_rows(spark):
     assert [[tuple(p) for p in r["passages"]] for r in found.where("doc_id = 3").collect()] == [[(1, 21)]]
     named = spark.createDataFrame([("b", text), ("a", text)], "doc_id string, text string")
     assert as_rows(drop_repeated_passages(named)) == [("a", text, 20, 0), ("b", "", 20, 20)]
+
+
+def test_long_shared_text_takes_a_row_for_each_anchor():
+    """Two batches hold the same made-up text; all of it goes from the later document."""
+    text = " ".join(random.Random(5).choices([f"w{k}" for k in range(5000)], k=4000))
+    all_set = np.full(16, -1, np.int64)
+    batches = [pa.RecordBatch.from_pydict({"text": [text], "id": [k], "tag": [0], "deal": [k]}) for k in (1, 2)]
+    found = pa.concat_batches([rows for batch in batches for rows in _extended(batch, all_set, 10, 13, 8)]).sort_by("anchor")
+    assert found.num_rows < 2 * 4000 / 3
+    later = pa.concat_batches(list(_later_holders([found.slice(k, 7) for k in range(0, found.num_rows, 7)], 13)))
+    covered = {k for first, last in zip(later["first"].to_pylist(), later["last"].to_pylist()) for k in range(first, last)}
+    assert set(later["id"].to_pylist()) == {2} and covered == set(range(4000))
