@@ -14,6 +14,7 @@ announced), 'missing' (HTTP 404 or no such file) or 'error'.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
@@ -68,6 +69,19 @@ def month_manifest(spark: SparkSession, services, first: tuple[int, int], last:
                          F.concat_ws("/", F.col("service"), name).alias("source_file"))
 
 
+def _first_line_id(delivery_id: int) -> int:
+    """Where the line ids of a download begin.
+
+    Delivery ids beyond 32 bits leave no room for a line number in a 64-bit id; their
+    downloads begin at a place among the negative ids that depends on a hash, so that
+    two of them practically never overlap.
+    """
+    if -(1 << 32) <= delivery_id < 1 << 32:
+        return delivery_id * LINE_ID_STRIDE
+    place = int.from_bytes(hashlib.blake2b(str(delivery_id).encode(), digest_size=8).digest())
+    return place % ((1 << 63) - LINE_ID_STRIDE) - (1 << 63)
+
+
 def _fetch(landing: str, timeout_s: int):
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import http.client
@@ -89,6 +103,7 @@ def _fetch(landing: str, timeout_s: int):
             out = []
             for r in req.itertuples(index=False):
                 did, requested = int(r.delivery_id), dt.datetime.now()
+                first_id = _first_line_id(did)
                 status, code, expected, received, nlines, lines_path, tmp = "error", None, None, None, None, None, None
                 try:
                     with urllib.request.urlopen(r.url, timeout=timeout_s) as resp:
@@ -116,7 +131,7 @@ def _fetch(landing: str, timeout_s: int):
                             *complete, buf = buf.split(b"\n")
                             for raw in complete:
                                 nlines += 1
-                                pending.append({"line_id": did * LINE_ID_STRIDE + nlines, "source_file": r.source_file,
+                                pending.append({"line_id": first_id + nlines, "source_file": r.source_file,
                                                 "landed_at": None, "line_no": nlines,
                                                 "line": raw.decode("utf-8", errors="replace")})
                             if len(pending) >= LINE_BATCH:
@@ -124,7 +139,7 @@ def _fetch(landing: str, timeout_s: int):
                                 pending = []
                         if buf:
                             nlines += 1
-                            pending.append({"line_id": did * LINE_ID_STRIDE + nlines, "source_file": r.source_file,
+                            pending.append({"line_id": first_id + nlines, "source_file": r.source_file,
                                             "landed_at": None, "line_no": nlines, "line": buf.decode("utf-8", errors="replace")})
                         flush(pending)
                         writer.close()

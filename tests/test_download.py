@@ -83,3 +83,15 @@ def test_a_broken_connection_leaves_the_other_files(spark, tmp_path):
         urllib.request.urlopen = original
     assert status["status"].tolist() == ["ok", "error", "ok"]
     assert sorted(p.name for p in (tmp_path / "lines").iterdir()) == ["delivery_id=1", "delivery_id=3"]
+
+
+def test_large_delivery_ids_land_with_distinct_line_ids(spark, tmp_path):
+    """Made-up ids around the largest that leave room for line numbers, and at both ends of 64 bits."""
+    (tmp_path / "a.csv").write_text("x\n1\n2\n")
+    ids = [0, 1, (1 << 32) - 1, 1 << 32, 10**10, (1 << 40) + 1, (1 << 63) - 1, -(1 << 63)]
+    requests = spark.createDataFrame([(k, "Yellow", "Yellow/a.csv", f"file://{tmp_path}/a.csv") for k in ids],
+                                     "delivery_id bigint, service string, source_file string, url string")
+    landing = work_dir(spark, "test-large-ids")
+    assert {(r["delivery_id"], r["status"], r["lines"]) for r in fetch_files(requests, landing).collect()} == {(k, "ok", 3) for k in ids}
+    line_ids = [r["line_id"] for r in spark.read.parquet(landing + "/lines").collect()]
+    assert len(line_ids) == len(set(line_ids)) == 3 * len(ids)
