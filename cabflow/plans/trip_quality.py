@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow.functions.money import cents
 from cabflow.functions.timeparts import minutes_between, year_month
@@ -18,6 +19,8 @@ from cabflow.sources.tables import green_trips, trips
 
 _ROW_KEY = ["service"] + TRIP_COLUMN_NAMES + ["source_month"]
 _AMOUNTS = ["Fare_amount", "Extra", "MTA_tax", "Improvement_surcharge", "Tip_amount", "Tolls_amount"]
+# Rows that one task folds: about 300 MB of memory for trip records.
+FOLD_ROWS = 400_000
 
 
 def stacked_services(spark: SparkSession, root: str) -> DataFrame:
@@ -33,13 +36,18 @@ FROM trips
 """
 
 
-def fold_repeats(df: DataFrame, key: list[str]) -> DataFrame:
+def fold_repeats(df: DataFrame, key: list[str], task_rows: int = FOLD_ROWS) -> DataFrame:
     """One row per distinct record with ``copies``, the number of equal rows.
 
-    A partial aggregate runs before the shuffle, so a record repeated across
-    many tasks sends one row per task.
+    Almost every record is distinct, so a task's memory follows the rows that it
+    folds. They are dealt into partitions of about ``task_rows`` rows, however many
+    there are, and folded there; copies of one record meet in one task, where they
+    take the memory of one row.
     """
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+    partitions = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // task_rows + 1)
+    # Grouping treats 0.0 and -0.0 as equal, so fractions don't choose the partition.
+    dealt_by = [c for c in key if not isinstance(df.schema[c].dataType, T.FractionalType)]
+    return df.repartition(partitions, *dealt_by).groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def dedupe_trips(spark: SparkSession, root: str) -> DataFrame:
