@@ -23,12 +23,14 @@ from cabflow.operators.conform import conform, header_layouts
 from cabflow.operators.fingerprint import MONTH_KEYS
 from cabflow.operators.publish import publication_rows, replace_months
 from cabflow.plans import landing_sql as S
-from cabflow.session import bounded_broadcast, dealt, work_dir
+from cabflow.session import bounded_broadcast, work_dir
 from cabflow.sinks.files import read_if_exists, read_parquet, write_parquet
 from cabflow.sources.landed import current_deliveries, delivery_status, file_deliveries, path_parts, trip_lines
 
 VERSION_COLUMNS = "source_file string, delivery_id long, run_at string"
 REPORT_COLUMNS = "service string, source_year int, source_month int, files_changed long, rows long, run_at string"
+# Lines that one task parses and publishes: a second or two of work.
+TASK_LINES = 50_000
 
 
 def _dataset(spark: SparkSession, out: str, name: str, columns: str) -> DataFrame:
@@ -37,6 +39,26 @@ def _dataset(spark: SparkSession, out: str, name: str, columns: str) -> DataFram
     return spark.createDataFrame([], schema) if found is None else found
 
 
+def lines_by_month(lines: DataFrame, versions: DataFrame, month_lines: dict[tuple[str, int, int], int], task_lines: int = TASK_LINES) -> DataFrame:
+    """The lines of the files in ``versions`` whose service month is in ``month_lines``.
+
+    Landed lines lie file by file, so the tasks that read them hold very unequal
+    shares of a month. Here each month is dealt evenly to tasks of its own, one for
+    about ``task_lines`` of the lines that ``month_lines`` gives for it; each task
+    then publishes one file in each format.
+    """
+    shares, first = [], 0
+    for month, count in sorted(month_lines.items()):
+        tasks = count // task_lines + 1
+        shares.append((*month, first, tasks))
+        first += tasks
+    months = lines.sparkSession.createDataFrame(shares, "service string, source_year int, source_month int, first_task int, tasks int")
+    chosen = versions.join(F.broadcast(months), MONTH_KEYS).select("delivery_id", "first_task", "tasks").dropDuplicates(["delivery_id"])
+    task = F.col("first_task") + F.pmod(F.col("delivery_id") + F.col("line_no"), F.col("tasks"))
+    return (lines.join(bounded_broadcast(chosen, versions.count()), "delivery_id")
+            .repartitionById(first, task.cast("int")).select(*lines.columns))
+
+
 def refresh(spark: SparkSession, root: str, out: str, run_at: dt.datetime, status: DataFrame | None = None) -> None:
     """Publish what landed or was corrected before ``run_at`` and since the last run.
 
@@ -50,20 +72,19 @@ def refresh(spark: SparkSession, root: str, out: str, run_at: dt.datetime, statu
     before = recorded.where(F.col("run_at") == F.lit(last)).select("source_file", F.col("delivery_id").alias("published"))
     status = delivery_status(file_deliveries(spark, root), trip_lines(spark, root)) if status is None else status
     landed = status.where(F.col("landed_at") < F.lit(run_at.isoformat(" ")).cast("timestamp_ntz"))
-    versions = path_parts(current_deliveries(landed).select("source_file", "delivery_id")).checkpoint()
+    versions = path_parts(current_deliveries(landed).select("source_file", "delivery_id", "lines")).checkpoint()
     files = versions.count()  # one row for each file in the download log
-    months = (versions.join(bounded_broadcast(before, files), "source_file", "left").where("published is null or published != delivery_id")
-              .groupBy(*MONTH_KEYS).agg(F.count("*").alias("files_changed"))).collect()
+    changed = F.col("published").isNull() | (F.col("published") != F.col("delivery_id"))
+    months = (versions.join(bounded_broadcast(before, files), "source_file", "left")
+              .groupBy(*MONTH_KEYS).agg(F.count_if(changed).alias("files_changed"), F.sum("lines").alias("lines")).where("files_changed > 0")).collect()
     if months:
-        changed = spark.createDataFrame(months, "service string, source_year int, source_month int, files_changed long")
-        chosen = versions.join(F.broadcast(changed), MONTH_KEYS, "left_semi").select("delivery_id")
-        lines = dealt(trip_lines(spark, root).join(bounded_broadcast(chosen, files), "delivery_id", "left_semi"))
+        lines = lines_by_month(trip_lines(spark, root), versions, {tuple(m)[:3]: m["lines"] for m in months})
         typed = publication_rows(path_parts(conform(lines, header_layouts(trip_lines(spark, root))).drop("service"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = replace_months(typed, out, {tuple(m)[:3] for m in months})
         finally:
             typed.unpersist()
-        report = [(*m, rows.get(tuple(m)[:3], 0), stamp) for m in months]
+        report = [(*tuple(m)[:3], m["files_changed"], rows.get(tuple(m)[:3], 0), stamp) for m in months]
         write_parquet(spark.createDataFrame(report, REPORT_COLUMNS).coalesce(1), f"{out}/refreshed", ("run_at",))
     write_parquet(versions.select("source_file", "delivery_id", F.lit(stamp).alias("run_at")).coalesce(1), f"{out}/versions", ("run_at",))
 

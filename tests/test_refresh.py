@@ -58,6 +58,20 @@ def test_only_changed_months_are_republished(spark, landed):
     assert files == read_published(spark, out, "parquet").inputFiles()
 
 
+def test_months_are_dealt_evenly_however_their_lines_lie(spark):
+    # Made up: four files of very unequal length, all in one partition, and one file of a month that didn't change.
+    files = [(1, "Yellow/a", "Yellow", 2024, 1, 900), (2, "Yellow/b", "Yellow", 2024, 1, 100), (3, "Yellow/c", "Yellow", 2024, 2, 40),
+             (4, "Green/d", "Green", 2024, 1, 250), (5, "Green/e", "Green", 2024, 2, 70)]
+    versions = spark.createDataFrame(files, "delivery_id long, source_file string, service string, source_year int, source_month int, lines long")
+    lines = versions.select("delivery_id", F.explode(F.sequence(F.lit(1), F.col("lines").cast("int"))).alias("line_no")).coalesce(1)
+    months = {("Yellow", 2024, 1): 1000, ("Yellow", 2024, 2): 40, ("Green", 2024, 1): 250}
+    found = refresh.lines_by_month(lines, versions, months, task_lines=100).withColumn("task", F.spark_partition_id())
+    tasks = (found.join(versions, "delivery_id").groupBy("task")
+             .agg(F.count("*").alias("rows"), F.countDistinct("service", "source_month").alias("months")).collect())
+    assert len(tasks) == 11 + 1 + 3 and {t["months"] for t in tasks} == {1} and max(t["rows"] for t in tasks) <= 100
+    assert found.distinct().count() == sum(t["rows"] for t in tasks) == 1290
+
+
 def test_matches_reference_sql_and_last_release(spark, small_root):
     out = work_dir(spark, "test-refresh-all")
     assert_matches_sql(refresh.refresh_published_months(spark, small_root, out), refresh.REFRESHED_MONTHS_SQL, small_root)
